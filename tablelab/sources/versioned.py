@@ -1,0 +1,98 @@
+"""Versioned Parquet tables with an append-only commit log.
+
+A table is a folder.  Each commit writes its data parts into fresh folders named with a unique
+id, then adds ``_log/<version>.json`` listing every folder the version consists of.  The log entry is created last and never
+overwritten, so a job that stops half-way leaves only an unnamed data folder that readers
+ignore, and a rerun simply commits again.  Nothing is ever deleted.
+
+This gives the merge-into-a-keyed-table behaviour the load jobs need (exactly-once, resumable)
+on plain Parquet, on any Hadoop-compatible file system.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class VersionedTable:
+    """A Parquet table whose state is its latest committed version."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        jvm = spark._jvm
+        self._jpath = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._jpath(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    # -- log -------------------------------------------------------------------------------
+    def _log_dir(self):
+        return self._jpath(f"{self.path}/_log")
+
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending."""
+        log = self._log_dir()
+        if not self._fs.exists(log):
+            return []
+        out = []
+        for status in self._fs.listStatus(log):
+            name = status.getPath().getName()
+            if name.endswith(".json") and name[:-5].isdigit():
+                out.append(int(name[:-5]))
+        return sorted(out)
+
+    def _entry(self, version: int) -> dict:
+        stream = self._fs.open(self._jpath(f"{self.path}/_log/{version:08d}.json"))
+        try:
+            reader = self.spark._jvm.java.io.BufferedReader(
+                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = reader.readLine()
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def _write_entry(self, version: int, entry: dict) -> None:
+        target = self._jpath(f"{self.path}/_log/{version:08d}.json")
+        out = self._fs.create(target, False)  # fails if another writer took this version
+        try:
+            out.write(bytearray(json.dumps(entry).encode("utf-8")))
+        finally:
+            out.close()
+
+    # -- reads -----------------------------------------------------------------------------
+    def exists(self) -> bool:
+        return bool(self.versions())
+
+    def read(self, part: str = "data", schema: T.StructType | None = None) -> DataFrame | None:
+        """The named part of the latest version, or None when nothing is committed yet."""
+        versions = self.versions()
+        if not versions:
+            return None
+        folders = self._entry(versions[-1])["parts"].get(part)
+        if not folders:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*folders)
+
+    # -- writes ----------------------------------------------------------------------------
+    def commit(self, parts: dict[str, DataFrame], append: bool = False, info: dict | None = None) -> int:
+        """Write every part, then record them as the next version; returns its number.
+
+        With ``append`` the new folders are added to those of the previous version, so a load
+        writes only its new rows; otherwise they replace them.
+        """
+        versions = self.versions()
+        previous = self._entry(versions[-1])["parts"] if versions else {}
+        folders = {k: list(v) for k, v in previous.items()} if append else {}
+        for name, df in parts.items():
+            folder = f"{self.path}/{name}-{uuid.uuid4().hex}"
+            df.write.mode("errorifexists").parquet(folder)
+            folders.setdefault(name, []).append(folder)
+        version = (versions[-1] + 1) if versions else 1
+        self._write_entry(version, {"version": version, "parts": folders, "info": info or {}})
+        return version
