@@ -21,6 +21,7 @@ from tablelab.operators.rows import (
 from tablelab.plans._io import write_and_read
 from tablelab.session import run_dir
 from tablelab.sources import read_table
+from tablelab.sources.loads import validated_load
 from tablelab.sources.versioned import VersionedTable
 
 REVENUE = "decimal(38,2)"
@@ -216,21 +217,10 @@ def load_order_lines(spark: SparkSession, details: DataFrame, products: DataFram
     """Merge order-line deliveries into the clean table and the quarantine at ``table_path``.
 
     Lines whose order_detail_id is already in either table are skipped, so loading the same
-    files again, or rerunning after a stop, adds nothing.  The clean table and quarantine are
-    committed together as one new version that appends only the new lines.
+    files again, or rerunning after a stop, adds nothing.
     """
-    table = VersionedTable(spark, table_path)
-    incoming = classify_lines(details, products, headers)
-    clean_now, quarantine_now = table.read("clean"), table.read("quarantine")
-    if clean_now is not None:
-        seen = clean_now.select("order_detail_id").unionByName(quarantine_now.select("order_detail_id"))
-        incoming = incoming.join(seen, "order_detail_id", "left_anti")
-    incoming = incoming.persist()
-    fresh_clean = incoming.filter(F.col("reason").isNull()).select(*LINE_COLUMNS)
-    fresh_bad = incoming.filter(F.col("reason").isNotNull())
-    table.commit({"clean": fresh_clean, "quarantine": fresh_bad}, append=True)
-    incoming.unpersist()
-    return table
+    checked = classify_lines(details, products, headers)
+    return validated_load(spark, checked, "order_detail_id", LINE_COLUMNS, table_path)
 
 
 def _load(spark: SparkSession, data_dir: str) -> VersionedTable:
