@@ -77,7 +77,7 @@ def cardinality_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pairs = df.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("__i"), F.col(c).cast("string").alias("__v")) for i, c in enumerate(columns)])))
-    counts = pairs.groupBy("__i", "__v").agg().groupBy("__i").agg(
+    counts = pairs.select("__i", "__v").distinct().groupBy("__i").agg(
         F.count(F.lit(1)).alias("distinct_values"),
         F.max(F.col("__v").isNull()).alias("has_null"))
     names = df.sparkSession.createDataFrame(
