@@ -80,6 +80,30 @@ class VersionedTable:
         return reader.parquet(*folders)
 
     # -- writes ----------------------------------------------------------------------------
+    def is_committed(self, version: int) -> bool:
+        return self._fs.exists(self._jpath(f"{self.path}/_log/{version:08d}.json"))
+
+    def part_folders(self, part: str) -> list[str]:
+        versions = self.versions()
+        return list(self._entry(versions[-1])["parts"].get(part, [])) if versions else []
+
+    def commit_version(self, version: int, parts: dict[str, DataFrame], append: bool = True,
+                       info: dict | None = None) -> bool:
+        """Commit ``parts`` as exactly ``version`` (for example a stream's batch id), unless that
+        version is already committed; returns whether anything was written.  A replayed
+        stream batch therefore writes nothing twice."""
+        if self.is_committed(version):
+            return False
+        versions = [v for v in self.versions() if v < version]
+        previous = self._entry(versions[-1])["parts"] if versions else {}
+        folders = {k: list(v) for k, v in previous.items()} if append else {}
+        for name, df in parts.items():
+            folder = f"{self.path}/{name}-{uuid.uuid4().hex}"
+            df.write.mode("errorifexists").parquet(folder)
+            folders.setdefault(name, []).append(folder)
+        self._write_entry(version, {"version": version, "parts": folders, "info": info or {}})
+        return True
+
     def commit(self, parts: dict[str, DataFrame], append: bool = False, info: dict | None = None) -> int:
         """Write every part, then record them as the next version; returns its number.
 
