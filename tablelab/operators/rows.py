@@ -7,6 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelab.session import run_dir
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a new Parquet folder under the shared checkpoint folder and
+    return it read back.
+
+    Used where an expensive intermediate has several consumers (a total and the rows it
+    filters, counts and the rows they number): each consumer then scans the written rows
+    instead of re-running the upstream plan, and lost executors cost a re-read, not a
+    recomputation.
+    """
+    spark = df.sparkSession
+    folder = run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
 
 def drop_copies(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """One row per key, for tables where rows equal in ``key`` are copies of each other.
@@ -61,17 +78,18 @@ def consecutive_position(df: DataFrame, order_cols: Sequence[str | Column], name
     The rows are range-partitioned on the sort key and sorted inside each partition; a small
     table of per-(partition, group) counts gives each partition its starting offset.  The order
     must be total (end ``order_cols`` with a unique key) so that the numbering is repeatable.
+    The sorted rows are written once, so the counts and the numbering read the same rows.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(partition_cols)
     keys = [*[F.col(g) for g in groups], *[F.col(c) if isinstance(c, str) else c for c in order_cols]]
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("__pid", F.spark_partition_id())
-        .withColumn("__mid", F.monotonically_increasing_id())
-    )
+        .withColumn("__mid", F.monotonically_increasing_id()),
+        "numbered")
     stats = ranged.groupBy("__pid", *groups).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
     w = Window.partitionBy(*groups).orderBy("__pid") if groups else Window.orderBy("__pid")
@@ -85,8 +103,10 @@ def above_mean(df: DataFrame, value: str) -> DataFrame:
     """Rows whose ``value`` is strictly above the mean of the non-null values.
 
     Compared exactly as ``value * count > total`` (no division, so no rounding can move a
-    row).  The one-row total is broadcast: its size is fixed.
+    row).  The one-row total is broadcast: its size is fixed.  ``df`` is written once first,
+    so the total and the filtered rows come from one evaluation of its plan.
     """
+    df = materialize(df, "above_mean")
     stats = df.agg(F.sum(value).alias("__total"), F.count(value).alias("__count"))
     joined = df.crossJoin(F.broadcast(stats))
     return joined.filter(F.col(value) * F.col("__count") > F.col("__total")).drop("__total", "__count")

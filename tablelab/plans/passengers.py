@@ -19,7 +19,7 @@ from tablelab.operators.prepare import (
     ordinal_dictionary,
 )
 from tablelab.operators.profile import null_profile
-from tablelab.operators.rows import drop_copies, first_failing_check
+from tablelab.operators.rows import drop_copies, first_failing_check, materialize
 from tablelab.operators.trees import fit_decision_tree, leaf_table, predict_tree, tree_leaves
 from tablelab.plans._io import write_and_read
 from tablelab.session import run_dir
@@ -36,8 +36,9 @@ MODEL_COLUMNS = ["passenger_id", "sex_code", "pclass", "fare", "parch", "sib_sp"
 
 
 def passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per passenger_id (copies removed)."""
-    return drop_copies(read_table(spark, data_dir, "passengers"), "passenger_id")
+    """One row per passenger_id (copies removed), written once: the cleaning statistics, the
+    dictionary and the rows they are applied to all read the same distinct passengers."""
+    return materialize(drop_copies(read_table(spark, data_dir, "passengers"), "passenger_id"), "passengers")
 
 
 # --- load -----------------------------------------------------------------------------------
