@@ -87,3 +87,24 @@ def test_boosted_value_beats_mean(spark, sf001):
     p = np.array([r.predicted for r in preds])
     r2 = 1 - ((y - p) ** 2).sum() / ((y - y.mean()) ** 2).sum()
     assert r2 > 0.5
+
+
+def test_search_laws_on_a_small_grid(spark, tiny):
+    grid = {"n_estimators": [3, 5], "max_depth": [2, 3], "learning_rate": [0.3, 0.5], "min_child_weight": [1]}
+    train = H.split_blocks(H.housing_trimmed(spark, tiny)).filter(~F.col("in_test"))
+    table, model, best, cv = H.search(train, seed=7, tries=4, grid=grid)
+    rows = sorted(table.collect(), key=lambda r: r.rank)
+    assert len(rows) == 4
+    assert len({(r.n_estimators, r.max_depth, r.learning_rate) for r in rows}) == 4
+    assert rows[0].cv_r2 == max(r.cv_r2 for r in rows) and rows[0].cv_r2 == cv
+    assert (best.n_estimators, best.max_depth) == (rows[0].n_estimators, rows[0].max_depth)
+    assert model.getNumTrees == best.n_estimators
+    again = sorted(H.search(train, seed=7, tries=4, grid=grid)[0].collect(), key=lambda r: r.rank)
+    assert [tuple(r) for r in rows] == [tuple(r) for r in again]
+
+
+def test_folds_partition_the_rows(spark, tiny):
+    from tablelab.operators.prepare import fold_of
+    df = H.housing_trimmed(spark, tiny).withColumn("f", fold_of("block_id", 42, 5))
+    counts = {r.f: r["count"] for r in df.groupBy("f").count().collect()}
+    assert set(counts) <= set(range(5)) and sum(counts.values()) == df.count()

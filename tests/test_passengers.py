@@ -104,3 +104,16 @@ def test_classification_report(spark, sf001):
     assert all(0 <= r.value <= 1 for r in out)
     acc = [r for r in out if r.metric == "accuracy"][0]
     assert acc.value > 0.6 and acc.status == "green"
+
+
+def test_holdout_share_and_seed(spark, sf001):
+    import math
+    a = P.passenger_holdout_split(spark, sf001, seed=42)
+    b = P.passenger_holdout_split(spark, sf001, seed=7)
+    n = a.count()
+    share = a.filter("in_test").count() / n
+    assert abs(share - 0.1) <= 4 * math.sqrt(0.1 * 0.9 / n)
+    joined = a.join(b.withColumnRenamed("in_test", "other"), "passenger_id")
+    assert joined.filter("in_test != other").count() > 0
+    shuffled = P.passenger_holdout_split(spark, sf001, seed=42).repartition(5)
+    assert sorted(shuffled.collect()) == sorted(a.collect())

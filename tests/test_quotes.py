@@ -40,7 +40,7 @@ def test_stride_and_correlogram_examples(spark):
     assert [round(r.r, 6) for r in rows[:3]] == [1.0, 0.797291, 0.986906]
 
 
-def _reference_forecast(x, m, alpha, beta, gamma, horizon):
+def _loop_forecast(x, m, alpha, beta, gamma, horizon):
     a1, a2 = sum(x[:m]) / m, sum(x[m:2 * m]) / m
     b = (a2 - a1) / m
     lv = a1 - b * (m + 1) / 2
@@ -55,12 +55,12 @@ def _reference_forecast(x, m, alpha, beta, gamma, horizon):
     return [lv + h * b + s[n + (h - 1) % m] for h in range(1, horizon + 1)]
 
 
-def test_fixed_weights_match_reference_loop(spark):
+def test_fixed_weights_match_plain_loop(spark):
     rng = np.random.default_rng(3)
     x = list(50 + 0.3 * np.arange(60) + np.tile([4, -1, 2, -3, 0, 1], 10) + rng.normal(0, 1, 60))
     states = holt_winters_states(_series(spark, x), "symbol", "x", 6, weights=(0.4, 0.2, 0.3))
     got = [r.forecast for r in forecast_from_states(states, "symbol", 8).orderBy("h").collect()]
-    assert np.allclose(got, _reference_forecast(x, 6, 0.4, 0.2, 0.3, 8), rtol=0, atol=1e-9)
+    assert np.allclose(got, _loop_forecast(x, 6, 0.4, 0.2, 0.3, 8), rtol=0, atol=1e-9)
 
 
 def test_fitted_forecast_continues_clean_series_and_flags_short_ones(spark):
