@@ -76,9 +76,11 @@ def price_series(deliveries: DataFrame) -> DataFrame:
     return fill_calendar(merge_latest(deliveries), "symbol", "quote_date", MEASURES)
 
 
-def daily_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free daily series per symbol, last known values carried over missing days."""
-    return price_series(quotes(spark, data_dir))
+def daily_price_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gap-free daily series per symbol, last known values carried over missing days; lands
+    the series table under ``out_dir`` and returns it."""
+    out = out_dir or run_dir(spark, "daily_series")
+    return write_and_read(price_series(quotes(spark, data_dir)), f"{out}/daily_series")
 
 
 def price_stride_trend(spark: SparkSession, data_dir: str, measure: str = "close_usd") -> DataFrame:
