@@ -99,14 +99,16 @@ def consecutive_position(df: DataFrame, order_cols: Sequence[str | Column], name
     return numbered.withColumn(name, pos).drop("__pid", "__mid", "__first", "__offset")
 
 
-def above_mean(df: DataFrame, value: str) -> DataFrame:
+def above_mean(df: DataFrame, value: str, written: bool = False) -> DataFrame:
     """Rows whose ``value`` is strictly above the mean of the non-null values.
 
     Compared exactly as ``value * count > total`` (no division, so no rounding can move a
-    row).  The one-row total is broadcast: its size is fixed.  ``df`` is written once first,
-    so the total and the filtered rows come from one evaluation of its plan.
+    row).  The one-row total is broadcast: its size is fixed.  Unless ``written`` says it
+    already is a written table, ``df`` is written once first, so the total and the filtered
+    rows come from one evaluation of its plan.
     """
-    df = materialize(df, "above_mean")
+    if not written:
+        df = materialize(df, "above_mean")
     stats = df.agg(F.sum(value).alias("__total"), F.count(value).alias("__count"))
     joined = df.crossJoin(F.broadcast(stats))
     return joined.filter(F.col(value) * F.col("__count") > F.col("__total")).drop("__total", "__count")

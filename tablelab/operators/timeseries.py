@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelab.session import ship_package
+
 
 def fill_calendar(merged: DataFrame, key: str, date: str, measures: Sequence[str]) -> DataFrame:
     """One row per key and calendar day from its first to its last date, with day number
@@ -72,6 +74,7 @@ def correlogram(series: DataFrame, key: str, value: str, max_lag: int | None = N
         return pd.DataFrame({key: [pdf[key].iloc[0]] * len(rows), "lag": [r[0] for r in rows],
                              "pairs": [r[1] for r in rows], "r": [r[2] for r in rows]})
 
+    ship_package(series.sparkSession)
     data = series.select(key, "t", F.col(value).cast("double").alias("v"))
     return data.groupBy(key).applyInPandas(per_series, f"{key} {key_type}, lag int, pairs bigint, r double")
 
@@ -170,6 +173,7 @@ def holt_winters_states(series: DataFrame, key: str, value: str, m: int, date: s
                        season=[float(v) for v in season], sse=sse)
         return pd.DataFrame([row])
 
+    ship_package(series.sparkSession)
     data = series.select(key, "t", date, F.col(value).cast("double").alias("v"))
     schema = STATE_SCHEMA.format(key=key, key_type=key_type)
     return data.groupBy(key).applyInPandas(per_series, schema)

@@ -171,8 +171,8 @@ def revenue_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     by_product = write_and_read(revenue_by_product(lines, products), f"{out}/product_revenue")
     by_order = write_and_read(revenue_by_order(lines, headers), f"{out}/order_revenue")
     by_employee = write_and_read(revenue_by_employee(by_order, employees), f"{out}/employee_revenue")
-    top_products = ranked(above_mean(by_product, "revenue"), "product_id")
-    top_orders = ranked(above_mean(by_order, "revenue").drop("employee_id"), "order_id")
+    top_products = ranked(above_mean(by_product, "revenue", written=True), "product_id")
+    top_orders = ranked(above_mean(by_order, "revenue", written=True).drop("employee_id"), "order_id")
     staff = ranked(by_employee, "employee_id")
     write_and_read(scorecard(top_products, top_orders, by_employee), f"{out}/revenue_scorecard")
     cols = ["entity", "entity_id", "name", "revenue", "total_quantity", "position"]

@@ -53,3 +53,42 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of one job; never reused."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tablelab`` importable by the Python workers of every executor.
+
+    Jobs that run Python on executors (grouped pandas functions) need the package there.  A
+    zip of the package is written once per application under the shared folder and added with
+    ``addPyFile``, the runtime form of ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import io
+    import os
+    import zipfile
+
+    import tablelab
+
+    package_dir = os.path.dirname(os.path.abspath(tablelab.__file__))
+    root = os.path.dirname(package_dir)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, root))
+    target = f"{run_dir(spark, 'package')}/tablelab.zip"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(target)
+    out = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
