@@ -46,19 +46,41 @@ def merge_latest(deliveries: DataFrame) -> DataFrame:
 def merge_into(spark: SparkSession, deliveries: DataFrame, table_path: str) -> VersionedTable:
     """Merge deliveries into the quote table at ``table_path`` as a new version.
 
-    The new version is the latest delivery per key over the current table and the new rows,
-    so merging the same rows again, or batches in any order, gives the same table.
+    The table is kept in month parts.  Only the months that the deliveries touch are rewritten
+    (the latest delivery per key over the month's current rows and the new rows, in one write
+    partitioned by month); the other months are carried over by reference.  Merging the same
+    rows again, or batches in any order, gives the same table, and a stopped merge leaves the
+    previous version in place.
     """
     table = VersionedTable(spark, table_path)
-    current = table.read("data", SCHEMAS["daily_quotes"])
-    rows = deliveries if current is None else current.unionByName(deliveries)
-    table.commit({"data": merge_latest(rows)})
+    schema = SCHEMAS["daily_quotes"]
+    month = F.date_format("quote_date", "yyyy-MM")
+    incoming = deliveries.withColumn("__month", month)
+    touched = [r[0] for r in incoming.select("__month").distinct().collect()]
+    current = table.folders_of()
+    old_parts = [f for m in touched for f in current.get(f"month={m}", [])]
+    rows = incoming
+    if old_parts:
+        rows = spark.read.schema(schema).parquet(*old_parts).withColumn("__month", month).unionByName(incoming)
+    winners = latest_per_key(rows, [*KEY, "__month"], "loaded_at")
+    folder = table.new_folder("merge")
+    winners.write.partitionBy("__month").mode("errorifexists").parquet(folder)
+    written = {sub.rsplit("__month=", 1)[1]: sub for sub in table.list_subfolders(folder) if "__month=" in sub}
+    parts = {k: v for k, v in current.items() if k.removeprefix("month=") not in written}
+    parts.update({f"month={m}": [sub] for m, sub in written.items()})
+    table.commit_folders(parts)
     return table
 
 
+def quote_table_rows(spark: SparkSession, table: VersionedTable) -> DataFrame | None:
+    """All current rows of a month-partitioned quote table."""
+    folders = [f for fs in table.folders_of().values() for f in fs]
+    return spark.read.schema(SCHEMAS["daily_quotes"]).parquet(*folders) if folders else None
+
+
 def daily_quote_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all deliveries into a fresh quote table and return it."""
-    return merge_into(spark, quotes(spark, data_dir), run_dir(spark, "quotes")).read("data")
+    return quote_table_rows(spark, merge_into(spark, quotes(spark, data_dir), run_dir(spark, "quotes")))
 
 
 def quote_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:

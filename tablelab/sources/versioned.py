@@ -104,6 +104,26 @@ class VersionedTable:
         self._write_entry(version, {"version": version, "parts": folders, "info": info or {}})
         return True
 
+    def folders_of(self, version: int | None = None) -> dict[str, list[str]]:
+        """Part name → data folders of a version (the latest by default)."""
+        versions = self.versions()
+        if not versions:
+            return {}
+        return {k: list(v) for k, v in self._entry(version or versions[-1])["parts"].items()}
+
+    def commit_folders(self, folders: dict[str, list[str]], info: dict | None = None) -> int:
+        """Record already written folders as the next version (they must not change later)."""
+        versions = self.versions()
+        version = (versions[-1] + 1) if versions else 1
+        self._write_entry(version, {"version": version, "parts": folders, "info": info or {}})
+        return version
+
+    def new_folder(self, name: str) -> str:
+        return f"{self.path}/{name}-{uuid.uuid4().hex}"
+
+    def list_subfolders(self, folder: str) -> list[str]:
+        return [st.getPath().toString() for st in self._fs.listStatus(self._jpath(folder)) if st.isDirectory()]
+
     def commit(self, parts: dict[str, DataFrame], append: bool = False, info: dict | None = None) -> int:
         """Write every part, then record them as the next version; returns its number.
 

@@ -32,7 +32,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return float(f"{v:.{digits + 4}g}")
     if isinstance(v, Decimal):
         return str(v.normalize()) if v == v.to_integral() else str(v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:

@@ -82,8 +82,8 @@ def test_merge_is_order_independent_and_idempotent(spark, data_root, tmp_path):
     Q.merge_into(spark, rows, str(tmp_path / "one"))
     two = Q.merge_into(spark, b, str(tmp_path / "two"))
     Q.merge_into(spark, a, str(tmp_path / "two"))
-    left = sorted(one.read("data").collect())
-    assert left == sorted(two.read("data").collect())
+    left = sorted(Q.quote_table_rows(spark, one).collect())
+    assert left == sorted(Q.quote_table_rows(spark, two).collect())
     assert len(left) == rows.select("symbol", "quote_date").distinct().count()
 
 
