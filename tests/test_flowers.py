@@ -2,7 +2,6 @@ import math
 import os
 
 import numpy as np
-import pytest
 
 from tablelab.operators.bayes import fit_gaussian_nb
 from tablelab.plans import flowers as FL

@@ -3,7 +3,6 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tablelab.operators.timeseries import correlogram, holt_winters_states, forecast_from_states, stride_trend
 from tablelab.plans import quotes as Q

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tablelab.plans import sales, sales_sql
 from tests.oracle import assert_matches
