@@ -91,12 +91,18 @@ def cardinality_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct non-null values per column, by HyperLogLog++ in a single pass.
-
-    ``rsd`` is the relative standard deviation of each estimate.
+def approx_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct non-null values per column (in the given order), by HyperLogLog++ in
+    a single pass over the rows.
+
+    The columns are unpivoted to (column, value text) pairs and grouped by column, so each
+    column carries one sketch through partial aggregation (one wide row of sketches for many
+    columns would make a very large aggregation buffer).  ``rsd`` is the relative standard
+    deviation of each estimate.
     """
-    stats = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"d{i}") for i, c in enumerate(columns)])
-    rows = [(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("bigint").alias("distinct_estimate"))
-            for i, c in enumerate(columns)]
-    return _unpivot_rows(stats, rows)
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("__i"), F.col(c).cast("string").alias("__v")) for i, c in enumerate(columns)])))
+    estimates = pairs.groupBy("__i").agg(F.approx_count_distinct("__v", rsd).alias("distinct_estimate"))
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(columns)], "__i int, column_name string")
+    out = names.join(estimates, "__i", "left")
+    return out.select("column_name", F.coalesce("distinct_estimate", F.lit(0)).cast("bigint").alias("distinct_estimate"))
