@@ -216,3 +216,21 @@ def passenger_mean_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.select("survived_label", F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col("n").cast("bigint").alias("passengers"),
                  F.col(m).cast("double").alias("mean")) for m in ("age", "fare")])))
+
+
+MEASURE_COLUMNS = ["age", "fare"]
+
+
+def passenger_measure_by_group(spark: SparkSession, data_dir: str, measure: str = "fare",
+                               group: str = "pclass") -> DataFrame:
+    """Mean of a chosen measure (age after imputation, or fare) per value of a chosen category
+    (sex as stored, pclass, imputed embarked, parch or sib_sp); null categories are left out."""
+    if measure not in MEASURE_COLUMNS:
+        raise ValueError(f"unknown measure {measure!r}; choose one of {', '.join(MEASURE_COLUMNS)}")
+    if group not in GROUP_COLUMNS:
+        raise ValueError(f"unknown group {group!r}; choose one of {', '.join(GROUP_COLUMNS)}")
+    rows = clean_passengers(passengers(spark, data_dir)).filter(F.col(group).isNotNull())
+    stats = rows.groupBy(F.col(group).cast("string").alias("group_value")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("passengers"), F.avg(measure).cast("double").alias("mean"))
+    return stats.select(F.lit(group).alias("group_column"), "group_value", F.lit(measure).alias("measure"),
+                        "passengers", "mean")

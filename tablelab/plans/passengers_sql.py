@@ -122,3 +122,9 @@ FROM frame WHERE survived_label IS NOT NULL GROUP BY survived_label
 UNION ALL
 SELECT survived_label, 'fare', CAST(COUNT(*) AS BIGINT), AVG(fare)
 FROM frame WHERE survived_label IS NOT NULL GROUP BY survived_label"""
+
+PASSENGER_MEASURE_BY_GROUP_SQL = f"""
+WITH {_FRAME}
+SELECT 'pclass' AS group_column, CAST(pclass AS VARCHAR) AS group_value, 'fare' AS measure,
+       CAST(COUNT(*) AS BIGINT) AS passengers, AVG(fare) AS mean
+FROM frame WHERE pclass IS NOT NULL GROUP BY pclass"""

@@ -65,6 +65,15 @@ def test_kmeans_fixed_point_and_bands(spark, sf001):
     assert bands[0].band_label.startswith("0 (") and bands[0].band_label.endswith("$)")
 
 
+def test_block_bands_follow_the_bands(spark, sf001):
+    blocks = H.house_value_block_bands(spark, sf001).collect()
+    bands = {b.cluster: b for b in H.house_value_bands(spark, sf001).collect()}
+    assert len(blocks) == H.valued_blocks(spark, sf001).count()
+    for r in blocks:
+        b = bands[r.cluster]
+        assert b.min_value <= r.med_house_val <= b.max_value and r.band_label == b.band_label
+
+
 def test_elbow(spark, sf001):
     rows = sorted(H.house_value_elbow(spark, sf001).collect())
     assert [r.k for r in rows] == list(range(3, 12))

@@ -22,6 +22,7 @@ CASES = [
     (P.sex_rule_metrics, S.SEX_RULE_METRICS_SQL),
     (P.survival_rate_by_group, S.SURVIVAL_RATE_BY_GROUP_SQL),
     (P.passenger_mean_by_group, S.PASSENGER_MEAN_BY_GROUP_SQL),
+    (P.passenger_measure_by_group, S.PASSENGER_MEASURE_BY_GROUP_SQL),
 ]
 
 
