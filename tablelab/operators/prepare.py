@@ -42,11 +42,14 @@ def impute_mean(df: DataFrame, column: str, flag: str | None = None) -> DataFram
     return fill_from(df, column, mean_of(df, column), "mean", flag)
 
 
+def mode_row(df: DataFrame, column: str, alias: str = "mode") -> DataFrame:
+    """Exactly one row holding the mode of ``column`` (null when it has no values)."""
+    return df.sparkSession.range(1).join(mode_of(df, column, alias), how="left").select(alias)
+
+
 def impute_mode(df: DataFrame, column: str, flag: str | None = None) -> DataFrame:
     """Fill nulls with the mode; an all-null column stays null."""
-    stat = mode_of(df, column)
-    holder = df.sparkSession.range(1).join(stat, how="left").select("mode")
-    return fill_from(df, column, holder, "mode", flag)
+    return fill_from(df, column, mode_row(df, column), "mode", flag)
 
 
 def ordinal_dictionary(df: DataFrame, column: str, code: str = "code") -> DataFrame:

@@ -13,9 +13,12 @@ from tablelab.functions import lookup
 from tablelab.operators.metrics import binary_metrics, confusion_cells, metrics_from_cells
 from tablelab.operators.prepare import (
     encode_ordinal,
+    fill_from,
     holdout_flag,
     impute_mean,
     impute_mode,
+    mean_of,
+    mode_row,
     ordinal_dictionary,
 )
 from tablelab.operators.profile import null_profile
@@ -97,10 +100,14 @@ def survival_label_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_passengers(p: DataFrame) -> DataFrame:
-    """Imputed age and port, encoded sex and labelled target; the stored sex is kept."""
+    """Imputed age and port, encoded sex and labelled target; the stored sex is kept.
+
+    The statistics (mean age, commonest port, sex dictionary) are each computed from the
+    distinct passengers themselves, then applied in one pass.
+    """
     out = encode_ordinal(p, "sex", "sex_code", ordinal_dictionary(p, "sex", "sex_code"))
-    out = impute_mean(out, "age")
-    out = impute_mode(out, "embarked")
+    out = fill_from(out, "age", mean_of(p, "age"), "mean")
+    out = fill_from(out, "embarked", mode_row(p, "embarked"), "mode")
     return out.withColumn("survived_label", lookup("survived", SURVIVED_LABELS))
 
 
