@@ -16,6 +16,7 @@ from tablelab.operators.rows import (
     consecutive_position,
     drop_copies,
     first_failing_check,
+    materialize,
     with_membership,
 )
 from tablelab.plans._io import write_and_read
@@ -152,9 +153,18 @@ def employee_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows listed, mean revenue and top earner for products, orders and employees."""
-    return scorecard(products_above_average(spark, data_dir), orders_above_average(spark, data_dir),
-                     employee_revenue(spark, data_dir))
+    """Rows listed, mean revenue and top earner for products, orders and employees.
+
+    The order lines are de-duplicated and priced once (written once) and all three entities
+    are derived from them.
+    """
+    details, products, headers, employees = _tables(
+        spark, data_dir, "order_details", "products", "order_headers", "employees")
+    lines = materialize(price_lines(details, products), "priced_lines")
+    by_order = materialize(revenue_by_order(lines, headers), "order_revenue")
+    listed_products = ranked(above_mean(revenue_by_product(lines, products), "revenue"), "product_id")
+    listed_orders = ranked(above_mean(by_order, "revenue", written=True).drop("employee_id"), "order_id")
+    return scorecard(listed_products, listed_orders, revenue_by_employee(by_order, employees))
 
 
 def revenue_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
