@@ -80,12 +80,13 @@ def consecutive_position(df: DataFrame, order_cols: Sequence[str | Column], name
     must be total (end ``order_cols`` with a unique key) so that the numbering is repeatable.
     The sorted rows are written once, so the counts and the numbering read the same rows.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(partition_cols)
     keys = [*[F.col(g) for g in groups], *[F.col(c) if isinstance(c, str) else c for c in order_cols]]
+    # Without an explicit count, adaptive execution may merge adjacent ranges; a merged
+    # partition is still one contiguous, sorted range, so the offsets stay right.
+    shuffled = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     ranged = materialize(
-        df.repartitionByRange(n, *keys)
+        shuffled
         .sortWithinPartitions(*keys)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id()),

@@ -19,17 +19,17 @@ def _rows(df):
 
 
 @pytest.mark.parametrize("job", PARTITION_SENSITIVE, ids=[j.__name__ for j in PARTITION_SENSITIVE])
-def test_same_result_on_1_and_7_partitions(spark, data_root, job):
+def test_same_result_on_1_7_and_200_partitions(spark, data_root, job):
     odd = os.path.join(data_root, "odd")
     before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
     try:
-        spark.conf.set("spark.sql.shuffle.partitions", "1")
-        one = _rows(job(spark, odd))
-        spark.conf.set("spark.sql.shuffle.partitions", "7")
-        seven = _rows(job(spark, odd))
+        for n in ("1", "7", "200"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(_rows(job(spark, odd)))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert one == seven
+    assert results[0] == results[1] == results[2]
 
 
 NO_PYTHON = [
