@@ -118,3 +118,15 @@ def holdout_flag(key: str, seed: int, fraction: float):
 def fold_of(key: str, seed: int, folds: int):
     """Fold number 0..folds-1 of a key, independent of the holdout draw for another seed."""
     return F.floor(hash_unit(f"fold-{seed}", key) * F.lit(folds)).cast("int")
+
+
+def exact_holdout(df: DataFrame, key: str, seed: int, fraction: float, flag: str = "in_test") -> DataFrame:
+    """Hold out exactly ceil(fraction · n) rows: those whose seeded hash of the key is
+    smallest (ties by key), numbered without gathering the rows in one task.  Like
+    ``holdout_flag`` the choice depends only on the seed and the keys present."""
+    scored = df.withColumn("__h", hash_unit(seed, key))
+    numbered = consecutive_position(scored, [F.col("__h").asc(), F.col(key).asc()], name="__rank")
+    n = df.agg(F.count(F.lit(1)).alias("__n"))
+    cut = n.select(F.ceil(F.col("__n") * F.lit(float(fraction))).alias("__cut"))
+    out = numbered.crossJoin(F.broadcast(cut))
+    return out.withColumn(flag, F.col("__rank") < F.col("__cut")).drop("__h", "__rank", "__cut")

@@ -118,3 +118,15 @@ def test_holdout_share_and_seed(spark, sf001):
     assert joined.filter("in_test != other").count() > 0
     shuffled = P.passenger_holdout_split(spark, sf001, seed=42).repartition(5)
     assert sorted(shuffled.collect()) == sorted(a.collect())
+
+
+def test_exact_holdout_size(spark, data_root):
+    import math
+    from tablelab.operators.prepare import exact_holdout
+    df = P.passengers(spark, os.path.join(data_root, "odd")).select("passenger_id")
+    n = df.count()
+    out = exact_holdout(df, "passenger_id", 42, 0.1)
+    assert out.count() == n
+    assert out.filter("in_test").count() == math.ceil(0.1 * n)
+    again = exact_holdout(df.repartition(3), "passenger_id", 42, 0.1).filter("in_test")
+    assert sorted(again.collect()) == sorted(out.filter("in_test").collect())
