@@ -15,6 +15,7 @@ CASES = [
     (Q.daily_price_series, S.DAILY_PRICE_SERIES_SQL),
     (Q.price_stride_trend, S.PRICE_STRIDE_TREND_SQL),
     (Q.price_correlogram, S.PRICE_CORRELOGRAM_SQL),
+    (Q.holt_winters_fixed_forecast, S.HOLT_WINTERS_FIXED_FORECAST_SQL),
 ]
 
 
