@@ -25,6 +25,7 @@ NEW_BILLS = [28.15, 12.5, 3.8, 8.25, 19.5, 32.7, 40.9, 45.0]
 
 
 def bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restaurant bills table."""
     return read_table(spark, data_dir, "restaurant_bills")
 
 

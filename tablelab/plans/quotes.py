@@ -35,6 +35,7 @@ def _check_measure(measure: str) -> None:
 
 
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw quote deliveries."""
     return read_table(spark, data_dir, "daily_quotes")
 
 
