@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.operators.rows import consecutive_position
+from tablelab.operators.rows import consecutive_position, scalars
 
 
 def melt(df: DataFrame, id_cols: Sequence[str], columns: Sequence[str], name: str = "measure",
@@ -93,10 +93,10 @@ def paired_stats(df: DataFrame, x: str, y: str) -> DataFrame:
         F.col("cxy"), F.when((F.col("vx") != 0) & (F.col("vy") != 0), F.sqrt(F.col("vx") * F.col("vy")))))
     line = m.select("n", "my", r.alias("r"), slope.alias("slope"),
                     (F.col("my") - slope * F.col("mx")).alias("intercept"))
-    sums = both.crossJoin(F.broadcast(line)).agg(
-        F.sum((F.col(y) - F.col("intercept") - F.col("slope") * F.col(x)) ** 2).alias("sse"),
-        F.sum((F.col(y) - F.col("my")) ** 2).alias("sst"))
-    fit = line.crossJoin(sums)
+    s = scalars(line.select("my", "slope", "intercept"))
+    sums = scalars(both.agg(
+        F.sum((F.col(y) - s["intercept"] - s["slope"] * F.col(x)) ** 2).alias("sse"),
+        F.sum((F.col(y) - s["my"]) ** 2).alias("sst")))
     r2 = F.when(F.col("slope").isNotNull(),
-                F.lit(1.0) - F.try_divide(F.col("sse"), F.when(F.col("sst") != 0, F.col("sst"))))
-    return fit.select(F.col("n").cast("bigint"), F.col("r").cast("double"), "slope", "intercept", r2.alias("r2"))
+                F.lit(1.0) - F.try_divide(sums["sse"], F.when(sums["sst"] != 0, sums["sst"])))
+    return line.select(F.col("n").cast("bigint"), F.col("r").cast("double"), "slope", "intercept", r2.alias("r2"))

@@ -1,7 +1,7 @@
 """Cleaning and feature preparation: imputation, ordinal codes, z-scores, outlier masks, splits.
 
-Learned statistics are computed by one aggregate and attached as a broadcast one-row table, so
-applying them never shuffles the rows being transformed.
+Learned statistics are computed by one aggregate and applied as scalar subqueries (computed
+once, inlined into the expressions), so applying them never joins or shuffles the rows.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions import hash_unit
-from tablelab.operators.rows import consecutive_position
+from tablelab.operators.rows import consecutive_position, scalars
 
 
 def mean_of(df: DataFrame, column: str, alias: str = "mean") -> DataFrame:
@@ -31,11 +31,11 @@ def mode_of(df: DataFrame, column: str, alias: str = "mode") -> DataFrame:
 
 
 def fill_from(df: DataFrame, column: str, stat: DataFrame, stat_col: str, flag: str | None = None) -> DataFrame:
-    """Replace nulls of ``column`` with the value of a one-row statistic table."""
-    joined = df.crossJoin(F.broadcast(stat.select(F.col(stat_col).alias("__fill"))))
+    """Replace nulls of ``column`` with the value of a table of at most one row (none: no fill)."""
+    fill = stat.select(stat_col).scalar()
     if flag:
-        joined = joined.withColumn(flag, F.col(column).isNull())
-    return joined.withColumn(column, F.coalesce(F.col(column), F.col("__fill"))).drop("__fill")
+        df = df.withColumn(flag, F.col(column).isNull())
+    return df.withColumn(column, F.coalesce(F.col(column), fill))
 
 
 def impute_mean(df: DataFrame, column: str, flag: str | None = None) -> DataFrame:
@@ -43,8 +43,8 @@ def impute_mean(df: DataFrame, column: str, flag: str | None = None) -> DataFram
 
 
 def mode_row(df: DataFrame, column: str, alias: str = "mode") -> DataFrame:
-    """Exactly one row holding the mode of ``column`` (null when it has no values)."""
-    return df.sparkSession.range(1).join(mode_of(df, column, alias), how="left").select(alias)
+    """At most one row holding the mode of ``column`` (none when it has no values)."""
+    return mode_of(df, column, alias)
 
 
 def impute_mode(df: DataFrame, column: str, flag: str | None = None) -> DataFrame:
@@ -85,13 +85,10 @@ def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_zscores(df: DataFrame, columns: Sequence[str], suffix: str = "_z",
                  stats: DataFrame | None = None) -> DataFrame:
     """Add ``(x - mean) / population deviation`` per column; null for null x or zero deviation."""
-    stats = stats if stats is not None else moments(df, columns)
-    joined = df.crossJoin(F.broadcast(stats))
-    for c in columns:
-        z = F.try_divide(F.col(c) - F.col(f"{c}__mean"),
-                         F.when(F.col(f"{c}__sd") != 0, F.col(f"{c}__sd")))
-        joined = joined.withColumn(f"{c}{suffix}", z)
-    return joined.drop(*stats.columns)
+    s = scalars(stats if stats is not None else moments(df, columns))
+    zs = {f"{c}{suffix}": F.try_divide(F.col(c) - s[f"{c}__mean"], F.when(s[f"{c}__sd"] != 0, s[f"{c}__sd"]))
+          for c in columns}
+    return df.withColumns(zs)
 
 
 def mask_outliers(df: DataFrame, columns: Sequence[str], z: float = 3.0) -> DataFrame:
@@ -100,14 +97,13 @@ def mask_outliers(df: DataFrame, columns: Sequence[str], z: float = 3.0) -> Data
     All statistics come from the unmasked table in one aggregate, so columns are independent.
     A constant column is never masked; stored nulls stay null; column order is kept.
     """
-    stats = moments(df, columns)
-    joined = df.crossJoin(F.broadcast(stats))
+    s = scalars(moments(df, columns))
     masked = {
-        c: F.when(F.abs(F.col(c) - F.col(f"{c}__mean")) > F.lit(z) * F.col(f"{c}__sd"), F.lit(None))
+        c: F.when(F.abs(F.col(c) - s[f"{c}__mean"]) > F.lit(z) * s[f"{c}__sd"], F.lit(None))
         .otherwise(F.col(c)).cast(df.schema[c].dataType)
         for c in columns
     }
-    return joined.withColumns(masked).select(*df.columns)
+    return df.withColumns(masked).select(*df.columns)
 
 
 def holdout_flag(key: str, seed: int, fraction: float):
@@ -126,7 +122,5 @@ def exact_holdout(df: DataFrame, key: str, seed: int, fraction: float, flag: str
     ``holdout_flag`` the choice depends only on the seed and the keys present."""
     scored = df.withColumn("__h", hash_unit(seed, key))
     numbered = consecutive_position(scored, [F.col("__h").asc(), F.col(key).asc()], name="__rank")
-    n = df.agg(F.count(F.lit(1)).alias("__n"))
-    cut = n.select(F.ceil(F.col("__n") * F.lit(float(fraction))).alias("__cut"))
-    out = numbered.crossJoin(F.broadcast(cut))
-    return out.withColumn(flag, F.col("__rank") < F.col("__cut")).drop("__h", "__rank", "__cut")
+    cut = df.agg(F.ceil(F.count(F.lit(1)) * F.lit(float(fraction))).alias("cut")).select("cut").scalar()
+    return numbered.withColumn(flag, F.col("__rank") < cut).drop("__h", "__rank")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablelab.operators.rows import scalars
+
 
 def is_missing(df: DataFrame, name: str):
     """Null test for a column; in floating-point columns NaN also counts as missing."""
@@ -44,7 +46,7 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], z: float = 3.0) -> Da
     number of cells more than ``z`` population deviations from the mean (strictly).
 
     Two passes in total whatever the number of columns: one aggregate for the moments and one
-    for the outlier counts against the broadcast one-row moments.
+    for the outlier counts against the moments as scalar subqueries.
     """
     moments = df.agg(
         F.count(F.lit(1)).alias("__n"),
@@ -52,10 +54,11 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], z: float = 3.0) -> Da
             F.count(c).alias(f"p{i}"), F.avg(c).alias(f"mu{i}"), F.var_samp(c).alias(f"v{i}"),
             F.stddev_pop(c).alias(f"sd{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"))],
     )
-    joined = df.select(*columns).crossJoin(F.broadcast(moments))
-    outliers = joined.groupBy(*moments.columns).agg(*[
-        F.count_if(F.abs(F.col(c) - F.col(f"mu{i}")) > F.lit(z) * F.col(f"sd{i}")).alias(f"o{i}")
-        for i, c in enumerate(columns)])
+    s = scalars(moments)
+    counted = scalars(df.agg(*[
+        F.count_if(F.abs(F.col(c) - s[f"mu{i}"]) > F.lit(z) * s[f"sd{i}"]).alias(f"o{i}")
+        for i, c in enumerate(columns)]))
+    outliers = moments.select("*", *[counted[f"o{i}"].alias(f"o{i}") for i in range(len(columns))])
     rows = []
     for i, c in enumerate(columns):
         rows.append((

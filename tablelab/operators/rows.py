@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from tablelab.session import run_dir
 
 
+def scalars(one_row: DataFrame) -> dict[str, Column]:
+    """Each column of a one-row table as a scalar subquery.
+
+    The optimizer runs the table once (merging sibling subqueries into one aggregate) and
+    inlines the values into the consuming expressions, so attaching statistics to rows needs
+    no join at all.
+    """
+    return {c: one_row.select(c).scalar() for c in one_row.columns}
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once into a new Parquet folder under the shared checkpoint folder and
     return it read back.
@@ -104,12 +114,11 @@ def above_mean(df: DataFrame, value: str, written: bool = False) -> DataFrame:
     """Rows whose ``value`` is strictly above the mean of the non-null values.
 
     Compared exactly as ``value * count > total`` (no division, so no rounding can move a
-    row).  The one-row total is broadcast: its size is fixed.  Unless ``written`` says it
+    row).  The total and count are scalar subqueries (one row, computed once).  Unless ``written`` says it
     already is a written table, ``df`` is written once first, so the total and the filtered
     rows come from one evaluation of its plan.
     """
     if not written:
         df = materialize(df, "above_mean")
-    stats = df.agg(F.sum(value).alias("__total"), F.count(value).alias("__count"))
-    joined = df.crossJoin(F.broadcast(stats))
-    return joined.filter(F.col(value) * F.col("__count") > F.col("__total")).drop("__total", "__count")
+    s = scalars(df.agg(F.sum(value).alias("total"), F.count(value).alias("count")))
+    return df.filter(F.col(value) * s["count"] > s["total"])

@@ -15,6 +15,7 @@ from tablelab.operators.distribution import (
     paired_stats,
 )
 from tablelab.operators.prepare import with_zscores
+from tablelab.operators.rows import scalars
 from tablelab.plans._io import write_and_read
 from tablelab.session import run_dir
 from tablelab.sources import read_table
@@ -39,9 +40,9 @@ def tip_stats(df: DataFrame) -> DataFrame:
         F.count("value").cast("bigint").alias("present"), F.avg("value").cast("double").alias("mean"),
         F.var_samp("value").cast("double").alias("variance"))
     med = exact_medians(long, "measure", "value")
-    r = paired_stats(df, "total_bill", "tip").select(F.col("r").alias("pearson_r"))
-    out = basic.join(med, "measure", "left").crossJoin(F.broadcast(r))
-    return out.select("measure", "present", "mean", "median", "variance", "pearson_r")
+    r = paired_stats(df, "total_bill", "tip").select("r").scalar()
+    out = basic.join(med, "measure", "left")
+    return out.select("measure", "present", "mean", "median", "variance", r.alias("pearson_r"))
 
 
 def bill_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +107,8 @@ def tip_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def predictions(line: DataFrame, new_bills: list[float]) -> DataFrame:
     spark = line.sparkSession
     amounts = spark.createDataFrame([(float(b),) for b in new_bills], "total_bill double")
-    scored = amounts.crossJoin(F.broadcast(line.select("slope", "intercept")))
-    return scored.select("total_bill",
-                         (F.col("intercept") + F.col("slope") * F.col("total_bill")).alias("predicted_tip"))
+    s = scalars(line.select("slope", "intercept"))
+    return amounts.select("total_bill", (s["intercept"] + s["slope"] * F.col("total_bill")).alias("predicted_tip"))
 
 
 def tip_predictions(spark: SparkSession, data_dir: str, new_bills: list[float] | None = None) -> DataFrame:
@@ -138,9 +138,9 @@ def tip_regression_report(spark: SparkSession, data_dir: str, out_dir: str | Non
                   .cast("double").alias("outlier_rows"))
     fit = paired_stats(df, "total_bill", "tip")
     preds = [(f"pred_{b:g}", F.col("intercept") + F.col("slope") * F.lit(b)) for b in NEW_BILLS]
-    wide = fit.crossJoin(stats).crossJoin(n_out)
-    rows = [("pearson_r", F.col("r")), ("var_total_bill", F.col("var_total_bill")), ("var_tip", F.col("var_tip")),
-            ("outlier_rows", F.col("outlier_rows")), ("slope", F.col("slope")),
+    more = {**scalars(stats), **scalars(n_out)}
+    rows = [("pearson_r", F.col("r")), ("var_total_bill", more["var_total_bill"]), ("var_tip", more["var_tip"]),
+            ("outlier_rows", more["outlier_rows"]), ("slope", F.col("slope")),
             ("intercept", F.col("intercept")), ("r2", F.col("r2")), *preds]
-    return wide.select(F.inline(F.array(*[
+    return fit.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("statistic"), v.cast("double").alias("value")) for name, v in rows])))
