@@ -45,20 +45,18 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], z: float = 3.0) -> Da
     """Per column: present, nulls, mean, sample variance, population deviation, min, max and the
     number of cells more than ``z`` population deviations from the mean (strictly).
 
-    Two passes in total whatever the number of columns: one aggregate for the moments and one
-    for the outlier counts against the moments as scalar subqueries.
+    Two passes in total whatever the number of columns: a scalar subquery for the means and
+    deviations, and one aggregate for everything else, outlier counts included.
     """
-    moments = df.agg(
+    mean_sd = scalars(df.agg(*[e for i, c in enumerate(columns) for e in (
+        F.avg(c).alias(f"mu{i}"), F.stddev_pop(c).alias(f"sd{i}"))]))
+    outliers = df.agg(
         F.count(F.lit(1)).alias("__n"),
         *[e for i, c in enumerate(columns) for e in (
             F.count(c).alias(f"p{i}"), F.avg(c).alias(f"mu{i}"), F.var_samp(c).alias(f"v{i}"),
-            F.stddev_pop(c).alias(f"sd{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"))],
+            F.stddev_pop(c).alias(f"sd{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
+            F.count_if(F.abs(F.col(c) - mean_sd[f"mu{i}"]) > F.lit(z) * mean_sd[f"sd{i}"]).alias(f"o{i}"))],
     )
-    s = scalars(moments)
-    counted = scalars(df.agg(*[
-        F.count_if(F.abs(F.col(c) - s[f"mu{i}"]) > F.lit(z) * s[f"sd{i}"]).alias(f"o{i}")
-        for i, c in enumerate(columns)]))
-    outliers = moments.select("*", *[counted[f"o{i}"].alias(f"o{i}") for i in range(len(columns))])
     rows = []
     for i, c in enumerate(columns):
         rows.append((

@@ -11,13 +11,14 @@ from tablelab.session import run_dir
 
 
 def scalars(one_row: DataFrame) -> dict[str, Column]:
-    """Each column of a one-row table as a scalar subquery.
+    """Each column of a one-row table as a field of one scalar subquery.
 
-    The optimizer runs the table once (merging sibling subqueries into one aggregate) and
-    inlines the values into the consuming expressions, so attaching statistics to rows needs
-    no join at all.
+    The whole row is a single struct-valued subquery, run once and reused wherever a field is
+    referenced; the values are inlined into the consuming expressions, so attaching statistics
+    to rows needs no join at all.
     """
-    return {c: one_row.select(c).scalar() for c in one_row.columns}
+    packed = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("row")).scalar()
+    return {c: packed.getField(c) for c in one_row.columns}
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
