@@ -54,3 +54,16 @@ def test_no_python_on_executors(spark, tiny, job):
 def test_series_numerics_run_per_symbol(spark, tiny):
     plan = _plan_text(quotes.price_correlogram(spark, tiny))
     assert "FlatMapGroupsInPandas" in plan
+
+
+NO_CROSS_JOIN = NO_PYTHON + [
+    sales.products_above_average, sales.orders_above_average, sales.revenue_scorecard,
+    passengers.sex_rule_metrics, bills.bill_tip_stats, bills.bill_outliers, bills.tip_predictions,
+    housing.housing_outlier_mask, housing.housing_value_index, quotes.price_correlogram,
+]
+
+
+@pytest.mark.parametrize("job", NO_CROSS_JOIN, ids=[j.__name__ for j in NO_CROSS_JOIN])
+def test_no_cross_joins(spark, tiny, job):
+    plan = _plan_text(job(spark, tiny))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
