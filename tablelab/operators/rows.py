@@ -86,15 +86,16 @@ def consecutive_position(df: DataFrame, order_cols: Sequence[str | Column], name
     """Number rows consecutively (from ``base``) in ``order_cols`` order, within each group of
     ``partition_cols``, without sending a group to a single task.
 
-    The rows are range-partitioned on the sort key and sorted inside each partition; a small
-    table of per-(partition, group) counts gives each partition its starting offset.  The order
-    must be total (end ``order_cols`` with a unique key) so that the numbering is repeatable.
-    The sorted rows are written once, so the counts and the numbering read the same rows.
+    The rows are range-partitioned on the sort key, sorted inside each partition and written
+    once.  What a partition adds to its own row numbers is one number, so all of them form an
+    array that the rows look up by partition: no join and no second shuffle of the rows.  Groups
+    are numbered from where each begins in that order; they must be few (one number each).  The
+    order must be total (end ``order_cols`` with a unique key) so that the numbering is repeatable.
     """
     groups = list(partition_cols)
     keys = [*[F.col(g) for g in groups], *[F.col(c) if isinstance(c, str) else c for c in order_cols]]
     # Without an explicit count, adaptive execution may merge adjacent ranges; a merged
-    # partition is still one contiguous, sorted range, so the offsets stay right.
+    # partition is still one contiguous, sorted range, so the numbers stay right.
     shuffled = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     ranged = materialize(
         shuffled
@@ -102,13 +103,20 @@ def consecutive_position(df: DataFrame, order_cols: Sequence[str | Column], name
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id()),
         "numbered")
-    stats = ranged.groupBy("__pid", *groups).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
-    w = Window.partitionBy(*groups).orderBy("__pid") if groups else Window.orderBy("__pid")
-    stats = stats.withColumn("__offset", F.sum("__n").over(w) - F.col("__n")).drop("__n")
-    numbered = ranged.join(stats, ["__pid", *groups], "inner")
-    pos = (F.col("__offset") + F.col("__mid") - F.col("__first") + F.lit(base)).cast("bigint")
-    return numbered.withColumn(name, pos).drop("__pid", "__mid", "__first", "__offset")
+    stats = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
+    before = F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")
+    shifts = stats.select("__pid", (before - F.col("__first")).alias("__shift"))
+    # An array indexed by partition number, with a gap filled for each partition without rows.
+    last = stats.agg(F.coalesce(F.max("__pid"), F.lit(0))).scalar()
+    every = df.sparkSession.range(1).select(F.explode(F.sequence(F.lit(0), last)).alias("__pid"))
+    table = every.join(shifts, "__pid", "left").agg(
+        F.array_sort(F.collect_list(F.struct("__pid", "__shift"))).alias("t")).select(F.col("t.__shift")).scalar()
+    position = F.col("__mid") + F.element_at(table, F.col("__pid") + 1)
+    if groups:
+        starts = ranged.groupBy(*groups).agg(F.min(position).alias("__start"))
+        entries = F.collect_list(F.struct(F.struct(*groups).alias("k"), F.col("__start").alias("v")))
+        position = position - F.element_at(starts.agg(F.map_from_entries(entries)).scalar(), F.struct(*groups))
+    return ranged.withColumn(name, (position + F.lit(base)).cast("bigint")).drop("__pid", "__mid")
 
 
 def above_mean(df: DataFrame, value: str, written: bool = False) -> DataFrame:
