@@ -107,7 +107,7 @@ def test_search_laws_on_a_small_grid(spark, tiny):
     assert len({(r.n_estimators, r.max_depth, r.learning_rate) for r in rows}) == 4
     assert rows[0].cv_r2 == max(r.cv_r2 for r in rows) and rows[0].cv_r2 == cv
     assert (best.n_estimators, best.max_depth) == (rows[0].n_estimators, rows[0].max_depth)
-    assert model.getNumTrees == best.n_estimators
+    assert len(model.trees) == best.n_estimators
     again = sorted(H.search(train, seed=7, tries=4, grid=grid)[0].collect(), key=lambda r: r.rank)
     assert [tuple(r) for r in rows] == [tuple(r) for r in again]
 
