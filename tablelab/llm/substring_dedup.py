@@ -99,7 +99,8 @@ def repeated_passages(docs: DataFrame, k: int) -> DataFrame:
             names=["doc_id", "start", "n", "minimiser"])
 
     found = materialize(map_documents(texts.filter("doc_id is not null"), find, "doc_id long, start int, n int, minimiser long"), "super_kmers")
-    shared = found.groupBy("minimiser").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
+    # Written, so that the join reads two plain exchanges and can split a minimiser with very many uses.
+    shared = materialize(found.groupBy("minimiser").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1"), "minimisers")
     travelling = found.join(shared, "minimiser").groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list(F.struct("start", "n", "minimiser", (F.col("uses") > BUSY).alias("busy"))).alias("runs"))
 
@@ -120,7 +121,11 @@ def repeated_passages(docs: DataFrame, k: int) -> DataFrame:
                             words = text[begins[at]:ends[at + count + k - 2]]
                             place = first.setdefault(words, (doc_id, at))
                             if place < (doc_id, at):
-                                rows.append((hash((doc_id, at)), doc_id, at, count, None))
+                                before = rows[-1] if rows else (None,) * 5
+                                if before[1] == doc_id and before[4] is None and before[2] + before[3] == at:
+                                    rows[-1] = (*before[:3], before[3] + count, None)
+                                else:
+                                    rows.append((hash((doc_id, at)), doc_id, at, count, None))
                             else:
                                 bucket = xxhash.xxh3_64_intdigest(b" ".join(words.split())) if run["busy"] else run["minimiser"]
                                 rows.append((bucket - (1 << 64) if bucket >= 1 << 63 else bucket, doc_id, at, count, words))
