@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.operators.rows import consecutive_position, scalars
+from tablelab.operators.rows import consecutive_position, group_scalars, scalars
 
 
 def melt(df: DataFrame, id_cols: Sequence[str], columns: Sequence[str], name: str = "measure",
@@ -27,8 +27,8 @@ def exact_medians(long: DataFrame, group: str, value: str) -> DataFrame:
     present = long.filter(F.col(value).isNotNull()).select(group, value)
     numbered = consecutive_position(present, [F.col(value).asc()], name="__pos", partition_cols=[group])
     counts = present.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
-    mids = numbered.join(counts, group).filter(
-        (F.col("__pos") == F.floor((F.col("__n") - 1) / 2)) | (F.col("__pos") == F.floor(F.col("__n") / 2)))
+    n = group_scalars(counts, group)["__n"]
+    mids = numbered.filter((F.col("__pos") == F.floor((n - 1) / 2)) | (F.col("__pos") == F.floor(n / 2)))
     return mids.groupBy(group).agg(F.avg(value).cast("double").alias("median"))
 
 
@@ -39,9 +39,8 @@ def ecdf_points(long: DataFrame, group: str, key: str, value: str) -> DataFrame:
     numbered = consecutive_position(present, [F.col(value).asc(), F.col(key).asc()], name="position",
                                     partition_cols=[group])
     counts = present.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
-    out = numbered.join(counts, group)
-    return out.select(group, key, value, F.col("position").cast("bigint"),
-                      (F.lit(100.0) * F.col("position") / F.col("__n")).alias("pct"))
+    return numbered.select(group, key, value, F.col("position").cast("bigint"),
+                           (F.lit(100.0) * F.col("position") / group_scalars(counts, group)["__n"]).alias("pct"))
 
 
 def equal_width_histogram(long: DataFrame, group: str, value: str, bins: int = 20) -> DataFrame:
@@ -52,9 +51,10 @@ def equal_width_histogram(long: DataFrame, group: str, value: str, bins: int = 2
     width = (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))
     span = span.withColumn("__w", width).withColumn(
         "__bins", F.when(F.col("__hi") == F.col("__lo"), F.lit(1)).otherwise(F.lit(bins)))
-    idx = F.when(F.col("__bins") == 1, F.lit(0)).otherwise(
-        F.least(F.floor((F.col(value) - F.col("__lo")) / F.col("__w")).cast("int"), F.lit(bins - 1)))
-    counts = present.join(span, group).groupBy(group, idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    own = group_scalars(span, group)
+    idx = F.when(own["__bins"] == 1, F.lit(0)).otherwise(
+        F.least(F.floor((F.col(value) - own["__lo"]) / own["__w"]).cast("int"), F.lit(bins - 1)))
+    counts = present.groupBy(group, idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = span.select(group, "__lo", "__hi", "__w", "__bins", F.explode(F.sequence(F.lit(0), F.col("__bins") - 1)).alias("bin"))
     lower = F.col("__lo") + F.col("bin") * F.col("__w")
     upper = F.when(F.col("__bins") == 1, F.col("__hi")).otherwise(F.col("__lo") + (F.col("bin") + 1) * F.col("__w"))

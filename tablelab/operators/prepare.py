@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions import hash_unit
@@ -76,10 +76,15 @@ def decode_ordinal(df: DataFrame, code: str, dictionary: DataFrame, column: str,
     return df.join(d, df[code] == d["__code"], "left").drop("__code")
 
 
+def deviation(column: str) -> Column:
+    """Population deviation, exactly 0 for a constant column, whose mean may be off by rounding."""
+    return F.when(F.min(column) == F.max(column), F.lit(0.0)).otherwise(F.stddev_pop(column)).cast("double")
+
+
 def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: mean and population deviation of each column over its present values."""
     return df.agg(*[e for c in columns for e in (
-        F.avg(c).cast("double").alias(f"{c}__mean"), F.stddev_pop(c).cast("double").alias(f"{c}__sd"))])
+        F.avg(c).cast("double").alias(f"{c}__mean"), deviation(c).alias(f"{c}__sd"))])
 
 
 def with_zscores(df: DataFrame, columns: Sequence[str], suffix: str = "_z",
@@ -99,7 +104,7 @@ def mask_outliers(df: DataFrame, columns: Sequence[str], z: float = 3.0) -> Data
     """
     s = scalars(moments(df, columns))
     masked = {
-        c: F.when(F.abs(F.col(c) - s[f"{c}__mean"]) > F.lit(z) * s[f"{c}__sd"], F.lit(None))
+        c: F.when((s[f"{c}__sd"] > 0) & (F.abs(F.col(c) - s[f"{c}__mean"]) > F.lit(z) * s[f"{c}__sd"]), F.lit(None))
         .otherwise(F.col(c)).cast(df.schema[c].dataType)
         for c in columns
     }

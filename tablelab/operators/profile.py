@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablelab.operators.prepare import deviation
 from tablelab.operators.rows import scalars
 
 
@@ -49,13 +50,13 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], z: float = 3.0) -> Da
     deviations, and one aggregate for everything else, outlier counts included.
     """
     mean_sd = scalars(df.agg(*[e for i, c in enumerate(columns) for e in (
-        F.avg(c).alias(f"mu{i}"), F.stddev_pop(c).alias(f"sd{i}"))]))
+        F.avg(c).alias(f"mu{i}"), deviation(c).alias(f"sd{i}"))]))
     outliers = df.agg(
         F.count(F.lit(1)).alias("__n"),
         *[e for i, c in enumerate(columns) for e in (
             F.count(c).alias(f"p{i}"), F.avg(c).alias(f"mu{i}"), F.var_samp(c).alias(f"v{i}"),
-            F.stddev_pop(c).alias(f"sd{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
-            F.count_if(F.abs(F.col(c) - mean_sd[f"mu{i}"]) > F.lit(z) * mean_sd[f"sd{i}"]).alias(f"o{i}"))],
+            deviation(c).alias(f"sd{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
+            F.count_if((mean_sd[f"sd{i}"] > 0) & (F.abs(F.col(c) - mean_sd[f"mu{i}"]) > F.lit(z) * mean_sd[f"sd{i}"])).alias(f"o{i}"))],
     )
     rows = []
     for i, c in enumerate(columns):

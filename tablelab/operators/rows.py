@@ -21,6 +21,18 @@ def scalars(one_row: DataFrame) -> dict[str, Column]:
     return {c: packed.getField(c) for c in one_row.columns}
 
 
+def group_scalars(grouped: DataFrame, key: str) -> dict[str, Column]:
+    """Columns of a table with one row per value of ``key``, looked up by the row's own ``key``.
+
+    The table becomes one map, a scalar subquery: attaching statistics of a few groups to any
+    number of rows needs no join, and a large group stays spread over its partitions.
+    """
+    rest = [c for c in grouped.columns if c != key]
+    entries = F.collect_list(F.struct(F.struct(F.col(key)).alias("k"), F.struct(*rest).alias("v")))
+    found = F.element_at(grouped.agg(F.map_from_entries(entries)).scalar(), F.struct(F.col(key)))
+    return {c: found.getField(c) for c in rest}
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once into a new Parquet folder under the shared checkpoint folder and
     return it read back.

@@ -54,7 +54,7 @@ def _lag_correlations(x: np.ndarray, max_lag: int | None) -> list[tuple[int, int
         a, b = a[ok], b[ok]
         pairs = int(ok.sum())
         r = None
-        if pairs >= 2:
+        if pairs >= 2 and a.min() < a.max() and b.min() < b.max():
             da, db = a - a.mean(), b - b.mean()
             sa, sb = float(np.dot(da, da)), float(np.dot(db, db))
             if sa > 0 and sb > 0:

@@ -162,8 +162,8 @@ def revenue_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "order_details", "products", "order_headers", "employees")
     lines = materialize(price_lines(details, products), "priced_lines")
     by_order = materialize(revenue_by_order(lines, headers), "order_revenue")
-    listed_products = ranked(above_mean(revenue_by_product(lines, products), "revenue"), "product_id")
-    listed_orders = ranked(above_mean(by_order, "revenue", written=True).drop("employee_id"), "order_id")
+    listed_products = above_mean(revenue_by_product(lines, products), "revenue")
+    listed_orders = above_mean(by_order, "revenue", written=True).drop("employee_id")
     return scorecard(listed_products, listed_orders, revenue_by_employee(by_order, employees))
 
 

@@ -1,8 +1,9 @@
 """Versioned Parquet tables with an append-only commit log.
 
 A table is a folder.  Each commit writes its data parts into fresh folders named with a unique
-id, then adds ``_log/<version>.json`` listing every folder the version consists of.  The log entry is created last and never
-overwritten, so a job that stops half-way leaves only an unnamed data folder that readers
+id, then adds ``_log/<version>.json`` listing every folder the version consists of.  The log
+entry is written under another name and then renamed, never over an existing one, so it is
+there completely or not at all.  A job that stops half-way leaves only files that readers
 ignore, and a rerun simply commits again.  Nothing is ever deleted.
 
 This gives the merge-into-a-keyed-table behaviour the load jobs need (exactly-once, resumable)
@@ -55,12 +56,17 @@ class VersionedTable:
         return json.loads(text)
 
     def _write_entry(self, version: int, entry: dict) -> None:
-        target = self._jpath(f"{self.path}/_log/{version:08d}.json")
-        out = self._fs.create(target, False)  # fails if another writer took this version
+        unfinished = self._jpath(f"{self.path}/_log/{uuid.uuid4().hex}.unfinished")
+        out = self._fs.create(unfinished, False)
         try:
             out.write(bytearray(json.dumps(entry).encode("utf-8")))
         finally:
             out.close()
+        hadoop, gateway = self.spark._jvm.org.apache.hadoop, self.spark.sparkContext._gateway
+        keep_existing = gateway.new_array(hadoop.fs.Options.Rename, 1)
+        keep_existing[0] = hadoop.fs.Options.Rename.NONE  # fails if another writer took this version
+        files = hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self.spark._jsc.hadoopConfiguration())
+        files.rename(unfinished, self._jpath(f"{self.path}/_log/{version:08d}.json"), keep_existing)
 
     # -- reads -----------------------------------------------------------------------------
     def exists(self) -> bool:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelab.functions import plain_decimal_text, text_prefix
-from tablelab.operators.boosting import GRID, draw_settings
+from tablelab.operators.boosting import GRID, BoostSetting, draw_settings, predict_boosted, random_search
 from tablelab.plans import housing as H
 from tablelab.plans import housing_sql as S
 from tests.oracle import assert_matches
@@ -77,9 +77,29 @@ def test_block_bands_follow_the_bands(spark, sf001):
 def test_elbow(spark, sf001):
     rows = sorted(H.house_value_elbow(spark, sf001).collect())
     assert [r.k for r in rows] == list(range(3, 12))
-    values = np.array([r.med_house_val for r in H.valued_blocks(spark, sf001).collect()])
-    total = ((values - values.mean()) ** 2).sum()
-    assert all(r.cost <= total for r in rows)
+    for row in rows:
+        clusters = {}
+        for r in H.house_value_kmeans(spark, sf001, k=row.k).collect():
+            clusters.setdefault(r.cluster, []).append(r.med_house_val)
+        assert len(clusters) == row.k
+        assert row.cost == pytest.approx(sum(len(v) * np.var(v) for v in clusters.values()))
+
+
+def test_constant_column_has_no_outliers(spark):
+    from tablelab.operators.prepare import mask_outliers
+    from tablelab.operators.profile import numeric_profile
+    table = spark.createDataFrame([(0.1, float(i)) for i in range(343)], "same double, other double").repartition(7)
+    assert mask_outliers(table, ["same", "other"]).filter("same is null").count() == 0
+    assert {r.column_name: r.outlier_cells for r in numeric_profile(table, ["same", "other"]).collect()} == {"same": 0, "other": 0}
+
+
+def test_search_finds_planted_signal(spark):
+    rows = [(i, float(i % 17), float(i % 5), 10.0 * (i % 17 > 8) + i % 5) for i in range(400)]
+    table = spark.createDataFrame(rows, "block_id long, a double, b double, y double").repartition(3).withColumn("fold", F.floor(F.col("block_id") / 17) % 5)
+    settings = [BoostSetting(1, 1, 0.3, 1), BoostSetting(30, 3, 0.5, 1)]
+    scores, model = random_search(table, ["a", "b"], "y", "fold", settings)
+    assert scores[1] > 0.99 > 0.6 > scores[0] and len(model.trees) == 30
+    assert predict_boosted(model, table, ["a", "b"]).filter("abs(predicted - y) > 0.5").count() == 0
 
 
 def test_draws_are_distinct_and_repeatable():

@@ -97,3 +97,9 @@ def test_forecast_query_shape(spark, sf001):
             assert sorted(r.h for r in rows) == list(range(1, 31))
         else:
             assert len(rows) == 1 and rows[0].h == 0
+
+
+def test_constant_series_has_no_correlation(spark):
+    rows = [("A", t, 0.1) for t in range(8)]
+    series = spark.createDataFrame(rows, "symbol string, t int, v double")
+    assert all(r.r is None for r in correlogram(series, "symbol", "v").collect())

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from tablelab.sources import SCHEMAS, read_csv_table, read_table
 from tablelab.sources.jdbc import custom_schema
 from tablelab.sources.versioned import VersionedTable
@@ -36,3 +38,15 @@ def test_versioned_table_ignores_uncommitted_and_replays(spark, tmp_path):
     assert table.read("data").count() == 3
     table.commit({"data": spark.range(2)}, append=True)
     assert table.read("data").count() == 5
+
+
+def test_half_written_commit_is_not_a_commit(spark, tmp_path):
+    """A writer that stopped leaves an unfinished log entry; reads and the replay go on."""
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    table.commit_version(1, {"data": spark.range(3)})
+    (tmp_path / "table" / "_log" / "x.unfinished").write_text("")
+    assert table.read().count() == 3
+    assert table.commit_version(2, {"data": spark.range(2)}) and not table.commit_version(2, {"data": spark.range(2)})
+    assert table.read().count() == 5
+    with pytest.raises(Exception, match="exist"):
+        table._write_entry(2, {})
