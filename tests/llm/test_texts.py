@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tablelab.llm.mixing import mix_sources
 from tablelab.llm.private_data import find_private_data, redact
 from tablelab.llm.quality import quality_report
 from tablelab.llm.search import search
-from tablelab.llm.similar_documents import similar_documents
+from tablelab.llm.similar_documents import fragment_keys, similar_documents
 from tablelab.llm.substring_dedup import remove_repeated_passages
 
 
@@ -65,6 +66,18 @@ def test_near_duplicates(corpus, sample, n, percent):
     assert [(r.n_shingles, r.component_id) for r in got] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_partners_share_more_keys_than_their_surplus(percent):
+    numbers = np.random.default_rng(5)
+    for size in [*range(2, 60), 150, 400, 1000, 3000] * 4:
+        common = numbers.integers(0, 2**64, size, np.uint64)
+        most = size * (100 - percent) // percent  # n-grams that only one of the two has, if they are just linked
+        left = numbers.integers(0, most + 1)
+        a, b = (np.unique(np.append(common, numbers.integers(0, 2**64, k, np.uint64))) for k in (left, most - left))
+        pairs = [(max(p, q), len(np.intersect1d(x, y))) for p, x in fragment_keys(a, percent) for q, y in fragment_keys(b, percent)]
+        assert most == 0 or any(shared > surplus for surplus, shared in pairs), (size, left, most)
+
+
 def test_quality(corpus, sample):
     prose = "\n".join(f"Line{i} told mary{i} of dogs{i} and cats{i}, which{i} sat there{i}." for i in range(9))
     texts = [*sample, prose, prose + "\nHome | News | Sport | About\nAll rights reserved.", "a b c " * 40]
