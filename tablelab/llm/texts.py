@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 SPACE = r"\x20\x09-\x0D"
 #: A word is a run of anything else.  ``bytes.split()`` cuts UTF-8 text into the same words.
 WORD = f"[^{SPACE}]+"
-SPACE_CHARS = " \t\n\x0b\x0c\r"
 #: Bytes of text that a Python worker handles at once (or one document, if that is longer).
 SLICE_BYTES = 8_000_000
 #: Entries a worker keeps in a lookup table of words before it starts the table anew.
@@ -27,11 +26,15 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def has_word(text: Column) -> Column:
+    return text.rlike(f"[^{SPACE}]")
+
+
 def word_count(text: Column) -> Column:
-    """Number of words of a text, 0 for null: each word with the space behind it becomes one
+    """Number of words of a text, 0 for null: each word with the space around it becomes one
     character, which needs no array of words."""
-    trimmed = F.btrim(text, F.lit(SPACE_CHARS))
-    return F.coalesce(F.length(F.regexp_replace(trimmed, f"[^{SPACE}]++[{SPACE}]*+", "w")), F.lit(0)).cast("bigint")
+    words = F.length(F.regexp_replace(text, f"[{SPACE}]*+[^{SPACE}]++[{SPACE}]*+", "w"))
+    return F.when(has_word(text), words).otherwise(0).cast("bigint")
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
