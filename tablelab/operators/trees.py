@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = "__features"
+#: Training rows in a partition.
+PARTITION_ROWS = 1_000_000
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = FEATURES) -> DataFrame:
@@ -23,10 +25,16 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = FEATURES) -> Dat
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
 
 
-def fit_decision_tree(train: DataFrame, features: Sequence[str], label: str, max_depth: int = 3,
+def fit_decision_tree(train: DataFrame, features: Sequence[str], label: str, key: str, max_depth: int = 3,
                       impurity: str = "entropy", max_bins: int = 256, seed: int = 42
                       ) -> DecisionTreeClassificationModel:
-    data = assemble(train, features).withColumn("__label", F.col(label).cast("double"))
+    """Fit a tree; the same rows and seed give the same tree, however the rows are stored.
+
+    On large inputs MLlib chooses thresholds from a sample that depends on where rows are, so
+    they are first put in partitions, and in order, by their unique ``key``.
+    """
+    placed = train.repartition(1 + train.count() // PARTITION_ROWS, key).sortWithinPartitions(key)
+    data = assemble(placed, features).withColumn("__label", F.col(label).cast("double"))
     tree = DecisionTreeClassifier(featuresCol=FEATURES, labelCol="__label", impurity=impurity,
                                   maxDepth=max_depth, maxBins=max_bins, seed=seed)
     return tree.fit(data)

@@ -38,10 +38,19 @@ MODEL_COLUMNS = ["passenger_id", "sex_code", "pclass", "fare", "parch", "sib_sp"
                  "survived", "survived_label"]
 
 
-def passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per passenger_id (copies removed), written once: the cleaning statistics, the
-    dictionary and the rows they are applied to all read the same distinct passengers."""
-    return materialize(drop_copies(read_table(spark, data_dir, "passengers"), "passenger_id"), "passengers")
+def distinct_passengers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``columns`` of one row per passenger_id (copies removed)."""
+    return drop_copies(read_table(spark, data_dir, "passengers").select("passenger_id", *columns), "passenger_id")
+
+
+#: What cleaning and the jobs after it read.
+CLEANED_COLUMNS = ["survived", "sex", "pclass", "fare", "parch", "sib_sp", "age", "embarked"]
+
+
+def passengers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct passengers written once: the cleaning statistics, the dictionary and the rows
+    they are applied to all read the same table."""
+    return materialize(distinct_passengers(spark, data_dir, *(columns or CLEANED_COLUMNS)), "passengers")
 
 
 # --- load -----------------------------------------------------------------------------------
@@ -77,25 +86,25 @@ def passenger_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_age_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing ages filled with the mean present age."""
-    p = passengers(spark, data_dir).select("passenger_id", "age")
+    p = passengers(spark, data_dir, "age")
     return impute_mean(p, "age", flag="imputed").select("passenger_id", "age", "imputed")
 
 
 def passenger_embarked_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing ports filled with the commonest port as stored."""
-    p = passengers(spark, data_dir).select("passenger_id", "embarked")
+    p = passengers(spark, data_dir, "embarked")
     return impute_mode(p, "embarked", flag="imputed").select("passenger_id", "embarked", "imputed")
 
 
 def passenger_sex_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sex text as codes 0..k-1 in code-point order of the distinct stored values."""
-    p = passengers(spark, data_dir).select("passenger_id", "sex")
+    p = passengers(spark, data_dir, "sex")
     return encode_ordinal(p, "sex", "sex_code").select("passenger_id", "sex", "sex_code")
 
 
 def survival_label_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survival flag with its text label."""
-    p = passengers(spark, data_dir)
+    p = distinct_passengers(spark, data_dir, "survived")
     return p.select("passenger_id", "survived", lookup("survived", SURVIVED_LABELS).alias("survived_label"))
 
 
@@ -123,7 +132,7 @@ def passenger_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_holdout_split(spark: SparkSession, data_dir: str, seed: int = SEED,
                             fraction: float = TEST_FRACTION) -> DataFrame:
     """Each passenger's side of a seeded, repeatable train/test split."""
-    p = passengers(spark, data_dir).select("passenger_id")
+    p = distinct_passengers(spark, data_dir)
     return p.withColumn("in_test", holdout_flag("passenger_id", seed, fraction))
 
 
@@ -135,9 +144,9 @@ def _split_frame(p: DataFrame, seed: int, fraction: float) -> DataFrame:
 
 
 def _fit(spark: SparkSession, data_dir: str, seed: int):
-    frame = _split_frame(passengers(spark, data_dir), seed, TEST_FRACTION).persist()
+    frame = materialize(_split_frame(passengers(spark, data_dir), seed, TEST_FRACTION), "split_passengers")
     train = frame.filter(~F.col("in_test"))
-    model = fit_decision_tree(train, TREE_FEATURES, "survived", max_depth=3, impurity="entropy", seed=seed)
+    model = fit_decision_tree(train, TREE_FEATURES, "survived", "passenger_id", max_depth=3, impurity="entropy", seed=seed)
     return frame, train, model
 
 
@@ -178,7 +187,7 @@ def female_rule(sex_col: str = "sex"):
 
 
 def _rule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = passengers(spark, data_dir).filter(F.col("survived").isin(0, 1))
+    p = distinct_passengers(spark, data_dir, "survived", "sex").filter(F.col("survived").isin(0, 1))
     return p.select(F.col("survived").alias("actual"), female_rule().alias("predicted"))
 
 

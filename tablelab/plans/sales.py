@@ -43,6 +43,17 @@ def price_lines(details: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def product_totals(units: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue and name of known products, given ``total_quantity`` per product_id.
+
+    A product has one price, so its units are summed before the join, which then sees one row
+    per product however many lines it has.
+    """
+    joined = units.join(products.select("product_id", "product_name", "price"), "product_id", "inner")
+    revenue = (F.col("price") * F.col("total_quantity")).cast(REVENUE)
+    return joined.select("product_id", "product_name", revenue.alias("revenue"), "total_quantity")
+
+
 def revenue_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and units per product id, named after the product (names repeat, ids do not)."""
     sums = lines.groupBy("product_id").agg(
@@ -126,7 +137,9 @@ def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and units sold per product."""
     details, products = _tables(spark, data_dir, "order_details", "products")
-    return revenue_by_product(price_lines(details, products), products)
+    lines = drop_copies(details.select("order_detail_id", "product_id", "quantity"), "order_detail_id")
+    units = lines.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
+    return product_totals(units, products)
 
 
 def products_above_average(spark: SparkSession, data_dir: str) -> DataFrame:

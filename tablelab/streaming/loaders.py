@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.operators.rows import latest_per_key
-from tablelab.plans.sales import LINE_COLUMNS, REVENUE, classify_lines
+from tablelab.plans.sales import LINE_COLUMNS, classify_lines, product_totals
 from tablelab.sources import SCHEMAS
 from tablelab.sources.versioned import VersionedTable
 
@@ -67,21 +67,18 @@ def stream_product_revenue(spark: SparkSession, source: str, products: DataFrame
                            max_files: int | None = None) -> VersionedTable:
     """Keep revenue and units per product current as order lines stream in.
 
-    Lines are de-duplicated by order_detail_id across batches, joined to the static product
-    table and summed in a streaming aggregate; each batch appends the products whose totals
-    changed, and readers take the latest row per product (``product_revenue_table``).
+    Lines are de-duplicated by order_detail_id across batches and their units summed per product
+    in a streaming aggregate; each batch prices and appends the products whose totals changed,
+    and readers take the latest row per product (``product_revenue_table``).
     """
     table = VersionedTable(spark, table_path)
     lines = _stream(spark, source, "order_details", max_files).dropDuplicates(["order_detail_id"])
-    priced = lines.join(products.select("product_id", "product_name", "price"), "product_id", "inner")
-    totals = priced.groupBy("product_id", "product_name").agg(
-        F.sum((F.col("price") * F.col("quantity")).cast(REVENUE)).cast(REVENUE).alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("total_quantity"))
+    units = lines.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.commit_version(batch_id + 1, {"updates": batch.withColumn("batch", F.lit(batch_id))})
+        table.commit_version(batch_id + 1, {"updates": product_totals(batch, products).withColumn("batch", F.lit(batch_id))})
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(write_batch), f"{table_path}/_checkpoint")
+    _run(units.writeStream.outputMode("update").foreachBatch(write_batch), f"{table_path}/_checkpoint")
     return table
 
 

@@ -94,7 +94,7 @@ def test_tree_recovers_planted_rule(spark):
     from tablelab.operators.trees import fit_decision_tree, tree_leaves
     rows = [(i, float(i % 10), float((i * 7) % 13), int(i % 10 >= 5)) for i in range(400)]
     df = spark.createDataFrame(rows, "id long, a double, b double, y int")
-    model = fit_decision_tree(df, ["a", "b"], "y", max_depth=3)
+    model = fit_decision_tree(df, ["a", "b"], "y", "id", max_depth=3)
     leaves = tree_leaves(model, ["a", "b"])
     assert leaves[0].conditions[0].startswith("a <= 4.")
 
@@ -130,3 +130,14 @@ def test_exact_holdout_size(spark, data_root):
     assert out.filter("in_test").count() == math.ceil(0.1 * n)
     again = exact_holdout(df.repartition(3), "passenger_id", 42, 0.1).filter("in_test")
     assert sorted(again.collect()) == sorted(out.filter("in_test").collect())
+
+
+def test_tree_does_not_depend_on_how_rows_are_stored(spark):
+    """Above 65,536 rows, thresholds are chosen from a sample of the rows."""
+    from tablelab.operators.trees import fit_decision_tree, tree_leaves
+
+    rows = spark.range(100_000).select("id", (F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1000).alias("a"))
+    rows = rows.withColumn("y", ((F.col("a") > 488.7) != (F.col("id") % 10 == 0)).cast("int"))
+    stored = [rows.repartitionByRange(3, F.col("id")), rows.repartitionByRange(5, F.col("id").desc()).sortWithinPartitions(F.desc("id"))]
+    rules = [[leaf.rule for leaf in tree_leaves(fit_decision_tree(df, ["a"], "y", "id"), ["a"])] for df in stored]
+    assert rules[0] == rules[1] and len(rules[0]) > 1
