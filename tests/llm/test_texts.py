@@ -3,7 +3,8 @@
 import math
 import random
 import re
-from collections import defaultdict
+import string
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tablelab.llm.mixing import mix_sources
 from tablelab.llm.private_data import find_private_data, redact
 from tablelab.llm.quality import quality_report
-from tablelab.llm.search import search
+from tablelab.llm.search import related_documents, search
 from tablelab.llm.similar_documents import fragment_keys, similar_documents
 from tablelab.llm.substring_dedup import remove_repeated_passages
 
@@ -152,24 +153,40 @@ def test_mixing(corpus):
     assert mix_sources(corpus([])).collect() == []
 
 
-def test_search(corpus):
-    rng = random.Random(2)
-    texts = [" ".join(f"t{int(rng.paretovariate(.6)) % 400}" for _ in range(rng.randrange(60))) for _ in range(300)] + [None, ""]
-    docs = corpus(texts)
-    got = defaultdict(list)
-    for row in search(docs, docs.filter("doc_id % 20 = 0"), k=5, max_terms=1000).orderBy("query_id", "rank").collect():
-        got[row.query_id].append((row.doc_id, round(row.score, 6)))
-    words = [words_of(text) for text in texts]
+def check_search(texts, got, k):
+    """Compare rows of a search, for each 20th text, with the scores of all pairs."""
+    found = defaultdict(list)
+    for row in got.orderBy("query_id", "rank").collect():
+        found[row.query_id].append((row.doc_id, round(row.score, 6)))
+    words = [[w.lower().strip(string.punctuation) for w in words_of(text)] for text in texts]
     mean, n = sum(map(len, words)) / len(words), len(words)
-    uses = defaultdict(int)
-    for doc in words:
-        for word in set(doc):
-            uses[word] += 1
+    counts, uses = list(map(Counter, words)), Counter(word for doc in words for word in set(doc))
     for q in range(0, len(texts), 20):
         scores = []
-        for i, doc in enumerate(words):
-            score = sum(math.log(1 + (n - uses[w] + .5) / (uses[w] + .5)) * doc.count(w) * 2.2
-                        / (doc.count(w) + 1.2 * (.25 + .75 * len(doc) / mean)) for w in set(words[q]) & set(doc))
+        for i, doc in enumerate(counts):
+            score = sum(math.log(1 + (n - uses[w] + .5) / (uses[w] + .5)) * doc[w] * 2.2
+                        / (doc[w] + 1.2 * (.25 + .75 * len(words[i]) / mean)) for w in counts[q].keys() & doc.keys())
             if score:
                 scores.append((-score, i))
-        assert got.get(q, []) == [(i, round(-score, 6)) for score, i in sorted(scores)[:5]]
+        assert found.get(q, []) == [(i, round(-score, 6)) for score, i in sorted(scores)[:k]]
+
+
+def test_search(corpus):
+    rng = random.Random(2)
+    texts = [" ".join(f"t{int(rng.paretovariate(.6)) % 400}" for _ in range(rng.randrange(60))) for _ in range(300)] + [None, ""]
+    docs = corpus(texts)
+    check_search(texts, search(docs, docs.filter("doc_id % 20 = 0"), k=5), 5)
+
+
+def test_related_documents(spark, tiny):
+    """Every term of a long text counts, not only the heaviest."""
+    rows = spark.read.parquet(f"{tiny}/documents.parquet").orderBy("doc_id").collect()
+    assert [row.doc_id for row in rows] == list(range(len(rows)))
+    check_search([row.text for row in rows], related_documents(spark, tiny), 10)
+
+
+def test_equal_texts_rank_by_id(corpus):
+    texts = [" ".join(f"w{j}" for j in range(i % 7, 90)) for i in range(210)]
+    docs = corpus(texts)
+    got = search(docs, docs.filter("doc_id = 21")).orderBy("rank").collect()
+    assert [row.doc_id for row in got] == list(range(0, 70, 7)) and len({row.score for row in got}) == 1
