@@ -67,13 +67,13 @@ def identifier_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*map(of, PATTERNS)))
 
 
-def disclosing_terms(spans: DataFrame, texts: DataFrame, threshold: float, support: int) -> DataFrame:
+def disclosing_terms(spans: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Terms to remove, as doc_id and a (start, kind, end, value) span.
 
     ``spans`` has doc_id, text and ``found``; ``texts`` the text of the whole corpus.  The unit of
     co-occurrence is a line.  A term (a word with a letter, of three characters or more, in lower
-    case without marks at its ends) is removed beside an identifier if it shares at least
-    ``support`` different lines with it and PMI >= ``threshold`` x -log p(identifier).
+    case without marks at its ends) is removed beside an identifier, on however few lines that is, if
+    PMI >= ``threshold`` x -log p(identifier).
     """
     def terms(line: Column) -> Column:
         words = F.transform(F.split(F.lower(line), f"[{SPACE}]+"),
@@ -88,15 +88,12 @@ def disclosing_terms(spans: DataFrame, texts: DataFrame, threshold: float, suppo
         "text").select(
         "doc_id", "identifier", "line_start",
         F.substring_index(F.substring(F.col("text"), F.col("line_start") + 1, F.length("text")), "\n", 1).alias("line")).distinct()
-    seen = lines.select("identifier", F.xxhash64("line").alias("line_hash"), F.explode(terms(F.col("line"))).alias("term"))
+    seen = lines.select("identifier", F.explode(terms(F.col("line"))).alias("term"))
     known = F.lower("identifier").contains(F.col("term"))
-    pairs = seen.filter(~known).groupBy("identifier", "term", "line_hash").agg(F.count(F.lit(1)).alias("n")).groupBy(
-        "identifier", "term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("different")).filter(
-        F.col("different") >= support)
+    pairs = seen.filter(~known).groupBy("identifier", "term").agg(F.count(F.lit(1)).alias("both"))
     identifiers = lines.groupBy("identifier").agg(F.count(F.lit(1)).alias("with_identifier"))
     corpus = texts.select(F.explode(F.split("text", "\n")).alias("line"))
-    counts = corpus.select(F.explode(terms(F.col("line"))).alias("term")).join(
-        pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    counts = corpus.select(F.explode(terms(F.col("line"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     n = corpus.agg(F.count(F.lit(1))).scalar()
     information = F.log(n / F.col("with_identifier"))
     pmi = F.log(n * F.col("both") / (F.col("with_identifier") * F.col("with_term")))
@@ -110,16 +107,19 @@ def disclosing_terms(spans: DataFrame, texts: DataFrame, threshold: float, suppo
                            (F.col("line_start") + F.col("s.end")).alias("end"), F.col("s.value").alias("value")).alias("span")).distinct()
 
 
-def find_private_data(docs: DataFrame, threshold: float = 1.0, support: int = 3) -> DataFrame:
+def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Adds ``found`` (identifiers) and ``spans`` (identifiers and disclosing terms) to ``docs``:
     arrays of (start, kind, end, value) in order, places in code points, ends exclusive.
 
+    At a ``threshold`` of 1 a single use elsewhere would clear a term.  At 0.8, one that occurs
+    beside a single identifier may be on up to the fifth root of the number of lines.
+
     A null text counts as empty and has no spans.  Rows that share a doc_id share the terms found
     for it.  Everything is column expressions, grouping and joins.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     marked = docs.withColumn("found", identifier_spans(text))
-    terms = disclosing_terms(marked.select("doc_id", "text", "found"), docs.select("text"), threshold, support)
+    terms = disclosing_terms(marked.select("doc_id", "text", "found"), docs.select("text"), threshold)
     terms = terms.groupBy(F.col("doc_id").alias("term_doc")).agg(F.collect_list("span").alias("terms"))
     joined = marked.join(terms, F.col("doc_id").eqNullSafe(F.col("term_doc")), "left")
     none = F.array().cast(f"array<{_SPAN}>")

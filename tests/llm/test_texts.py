@@ -132,6 +132,14 @@ def test_disclosing_terms(corpus):
     assert clean[4:] == texts[4:]
 
 
+def test_disclosing_terms_of_few_lines(corpus):
+    """One line with an address is enough, and one use of the made-up name elsewhere does not clear it."""
+    texts = ["Ask Zorblat about it at z@mail.example today", "Zorblat called"] + ["Ask about it at noon today"] * 60
+    found = find_private_data(corpus(texts))
+    clean = [r[0] for r in found.orderBy("doc_id").select(redact(F.col("text"), F.col("spans"))).collect()]
+    assert clean == ["Ask <term> about it at <email> today", *texts[1:]]
+
+
 def test_mixing(corpus):
     rng = random.Random(1)
     sources = [rng.choice(["a", "a", "a", "b", "c", None]) for _ in range(900)]
