@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablelab.llm.columns import found_spans, let, total
 from tablelab.llm.texts import SPACE, documents
+from tablelab.operators.rows import materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
 _LOCAL = "A-Za-z0-9._%+-"
@@ -67,12 +68,20 @@ def identifier_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*map(of, PATTERNS)))
 
 
-def disclosing_terms(spans: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def blank(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of each span, so that all other places stay."""
+    return F.aggregate(spans, text, lambda done, s: F.concat(
+        F.substring(done, F.lit(1), s["start"]), F.repeat(F.lit(" "), s["end"] - s["start"]),
+        F.substring(done, s["end"] + 1, F.length(done))))
+
+
+def disclosing_terms(marked: DataFrame, threshold: float) -> DataFrame:
     """Terms to remove, as doc_id and a (start, kind, end, value) span.
 
-    ``spans`` has doc_id, text and ``found``; ``texts`` the text of the whole corpus.  The unit of
-    co-occurrence is a line.  A term (a word with a letter, of three characters or more, in lower
-    case without marks at its ends) is removed beside an identifier, on however few lines that is, if
+    ``marked`` has doc_id, text and ``found``, the identifiers.  The unit of co-occurrence is a
+    line without its identifiers, so a name counts even if the address beside it contains it.  A
+    term (a word with a letter, of three characters or more, in lower case without marks at its
+    ends) is removed beside an identifier, on however few lines that is, if
     PMI >= ``threshold`` x -log p(identifier).
     """
     def terms(line: Column) -> Column:
@@ -80,21 +89,21 @@ def disclosing_terms(spans: DataFrame, texts: DataFrame, threshold: float) -> Da
                             lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}]++|[^\p{L}\p{N}]++$", ""))
         return F.array_distinct(F.filter(words, lambda w: (F.length(w) >= 3) & w.rlike(r"\p{L}")))
 
-    # Lines with identifiers: where each starts, and what it holds.
-    lines = spans.filter(F.size("found") > 0).select(
-        "doc_id", "text", F.explode("found").alias("span")).select(
-        "doc_id", F.col("span.value").alias("identifier"),
-        (F.col("span.start") - F.length(F.substring_index(F.substring(F.col("text"), F.lit(1), F.col("span.start")), "\n", -1))).alias("line_start"),
-        "text").select(
-        "doc_id", "identifier", "line_start",
-        F.substring_index(F.substring(F.col("text"), F.col("line_start") + 1, F.length("text")), "\n", 1).alias("line")).distinct()
-    seen = lines.select("identifier", F.explode(terms(F.col("line"))).alias("term"))
-    known = F.lower("identifier").contains(F.col("term"))
-    pairs = seen.filter(~known).groupBy("identifier", "term").agg(F.count(F.lit(1)).alias("both"))
+    rest = marked.select("doc_id", "found", F.when(F.size("found") > 0, blank(F.col("text"), F.col("found"))).otherwise(
+        F.col("text")).alias("text"))
+    # Lines with identifiers: where each starts, and what else it holds.
+    places = F.array_distinct(F.transform("found", lambda s: F.struct(
+        s["value"].alias("identifier"),
+        (s["start"] - F.length(F.substring_index(F.substring(F.col("text"), F.lit(1), s["start"]), "\n", -1))).alias("line_start"))))
+    lines = materialize(rest.filter(F.size("found") > 0).select("doc_id", "text", F.explode(places).alias("place")).select(
+        "doc_id", "place.*", F.substring_index(F.substring(F.col("text"), F.col("place.line_start") + 1, F.length("text")), "\n", 1).alias("line")),
+        "identifier_lines")
+    pairs = lines.select("identifier", F.explode(terms(F.col("line"))).alias("term")).groupBy("identifier", "term").agg(
+        F.count(F.lit(1)).alias("both"))
     identifiers = lines.groupBy("identifier").agg(F.count(F.lit(1)).alias("with_identifier"))
-    corpus = texts.select(F.explode(F.split("text", "\n")).alias("line"))
+    corpus = rest.select(F.explode(F.split("text", "\n")).alias("line"))
     counts = corpus.select(F.explode(terms(F.col("line"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    n = corpus.agg(F.count(F.lit(1))).scalar()
+    n = marked.select(F.explode(F.split("text", "\n"))).agg(F.count(F.lit(1))).scalar()
     information = F.log(n / F.col("with_identifier"))
     pmi = F.log(n * F.col("both") / (F.col("with_identifier") * F.col("with_term")))
     disclosing = pairs.join(identifiers, "identifier").join(counts, "term").filter(
@@ -119,7 +128,7 @@ def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     marked = docs.withColumn("found", identifier_spans(text))
-    terms = disclosing_terms(marked.select("doc_id", "text", "found"), docs.select("text"), threshold)
+    terms = disclosing_terms(marked.select("doc_id", "text", "found"), threshold)
     terms = terms.groupBy(F.col("doc_id").alias("term_doc")).agg(F.collect_list("span").alias("terms"))
     joined = marked.join(terms, F.col("doc_id").eqNullSafe(F.col("term_doc")), "left")
     none = F.array().cast(f"array<{_SPAN}>")
