@@ -34,9 +34,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest doc_id of each group of near-duplicates."""
-    others = similar_documents(docs).filter("component_id < doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates, that with the lowest doc_id.
+
+    Rows are grouped by a number of their own, since a doc_id can be missing or come twice.
+    """
+    rows = materialize(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+    groups = similar_documents(rows.select(F.col("row_id").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_id"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"]
+    kept = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(first.alias("row_id"))
+    return rows.join(kept, "row_id", "left_semi").select(*docs.columns)
 
 
 def private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

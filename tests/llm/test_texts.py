@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import near_duplicates
 from tablelab.llm.mixing import mix_sources
 from tablelab.llm.private_data import find_private_data, redact
 from tablelab.llm.quality import quality_report
@@ -67,6 +68,14 @@ def test_near_duplicates(corpus, sample, n, percent):
     assert [(r.n_shingles, r.component_id) for r in got] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_one_document_of_each_group_stays(spark, corpus):
+    """Also if copies share a doc_id or have none; different texts stay whatever their doc_id."""
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    docs = corpus([one, one, one, two, two, three, three, one + " end"], ids=[3, 3, None, None, None, 7, 3, 2])
+    kept = near_duplicates(spark, docs, "").collect()
+    assert sorted((row.text, row.doc_id) for row in kept) == [(one + " end", 2), (two, None), (three, 3)]
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_partners_share_more_keys_than_their_surplus(percent):
     numbers = np.random.default_rng(5)
