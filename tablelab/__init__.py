@@ -2,7 +2,7 @@
 
 Subpackages:
 
-* ``sources``   -- declared schemas, table readers, versioned table writes, JDBC extraction.
+* ``sources``   -- declared schemas, table readers, repeatable table loads, JDBC extraction.
 * ``functions`` -- column-level helpers (lookups, labels, text cuts, repeatable hashing).
 * ``operators`` -- generic ``DataFrame -> DataFrame`` building blocks (profiling, imputation,
   encoding, z-scores, row position, distributions, metrics, models, time series).

@@ -90,28 +90,27 @@ def hw_start(x: np.ndarray, m: int):
     return l0, b0, s0
 
 
-def hw_run(x: np.ndarray, m: int, alpha, beta, gamma):
-    """Additive Holt-Winters recurrences over x for one or many weight triples at once (NumPy
-    broadcasting over the weights).  Returns the final level and trend, the seasonal terms
-    s[n-m..n-1] and the one-step-ahead sum of squared errors."""
+def hw_run(x: np.ndarray, m: int, alpha, beta, gamma, start=None):
+    """Additive Holt-Winters recurrences over x for one or many weight triples or start states at
+    once (NumPy broadcasting over both).  Returns the final level and trend, the seasonal terms
+    s[n-m..n-1] and the one-step-ahead errors, one row per step."""
     alpha, beta, gamma = (np.asarray(v, dtype="float64") for v in (alpha, beta, gamma))
-    shape = np.broadcast(alpha, beta, gamma).shape
-    l0, b0, s0 = hw_start(x, m)
-    level = np.full(shape, l0)
-    trend = np.full(shape, b0)
-    season = np.array(np.broadcast_to(s0, shape + (m,)))
-    sse = np.zeros(shape)
+    l0, b0, s0 = hw_start(x, m) if start is None else start
+    shape = np.broadcast(alpha, beta, gamma, l0).shape
+    level, trend = np.full(shape, l0), np.full(shape, b0)
+    season = np.moveaxis(np.broadcast_to(s0, shape + (m,)), -1, 0).copy()
+    errors = np.empty((len(x), *shape))
     for t in range(len(x)):
         slot = t % m
-        s_old = season[..., slot]
-        sse = sse + (x[t] - (level + trend + s_old)) ** 2
+        s_old = season[slot]
+        errors[t] = x[t] - (level + trend + s_old)
         new_level = alpha * (x[t] - s_old) + (1 - alpha) * (level + trend)
         new_trend = beta * (new_level - level) + (1 - beta) * trend
-        season[..., slot] = gamma * (x[t] - level - trend) + (1 - gamma) * s_old
+        season[slot] = gamma * (x[t] - level - trend) + (1 - gamma) * s_old
         level, trend = new_level, new_trend
     n = len(x)
     order = [(n + j) % m for j in range(m)]
-    return level, trend, season[..., order], sse
+    return level, trend, np.moveaxis(season[order], 0, -1), errors
 
 
 def hw_forecast(level: float, trend: float, season: np.ndarray, horizon: int) -> np.ndarray:
@@ -121,19 +120,61 @@ def hw_forecast(level: float, trend: float, season: np.ndarray, horizon: int) ->
     return level + h * trend + season[(h - 1) % m]
 
 
-# Weight grid searched for the smallest one-step squared error.
+#: Weights tried first, each with each; the search goes on around the best of them.
 WEIGHT_GRID = np.round(np.arange(0.05, 1.0, 0.1), 2)
-
-
-def hw_fit_weights(x: np.ndarray, m: int, grid: np.ndarray = WEIGHT_GRID):
-    """Weights on ``grid``³ with the least one-step squared error, searched in one vectorised
-    pass, then the state at those weights."""
-    a, b, g = np.meshgrid(grid, grid, grid, indexing="ij")
-    _, _, _, sse = hw_run(x, m, a, b, g)
-    i = np.unravel_index(int(np.argmin(sse)), sse.shape)
-    alpha, beta, gamma = float(a[i]), float(b[i]), float(g[i])
-    level, trend, season, best = hw_run(x, m, alpha, beta, gamma)
-    return alpha, beta, gamma, float(level), float(trend), np.asarray(season, dtype="float64"), float(best)
+#: The search ends when its steps are this small.
+WEIGHT_STEP = 1e-3
+
+
+def squared_error(*run) -> float:
+    return (run[-1] ** 2).sum(0)
+
+
+def hw_best_weights(x: np.ndarray, m: int, start, centre=None) -> tuple[float, float, float]:
+    """Weights in [0, 1] with the least squared error from the given start state.
+
+    A grid of weights is tried in one pass, then finer ones around its best, which each contain it,
+    so the error never grows.
+    """
+    reach, axes = 0.1, [WEIGHT_GRID] * 3
+    while True:
+        if centre is not None:
+            axes = [np.clip(c + np.linspace(-reach, reach, 11), 0, 1) for c in centre]
+            reach /= 5
+        grid = np.meshgrid(*axes, indexing="ij")
+        best = np.argmin(squared_error(*hw_run(x, m, *grid, start)))
+        centre = tuple(float(g.flat[best]) for g in grid)
+        if reach < WEIGHT_STEP:
+            return centre
+
+
+def hw_best_start(x: np.ndarray, m: int, weights, start):
+    """The start state with the least squared error at the given weights.
+
+    Errors depend linearly on the start state, so running the recurrences on zeros, from one unit
+    of each of its m + 2 parts, gives the equations of a least-squares problem.
+    """
+    units = np.eye(m + 2)
+    slopes = hw_run(np.zeros(len(x)), m, *weights, (units[0], units[1], units[:, 2:]))[-1]
+    errors = hw_run(x, m, *weights, start)[-1]
+    change = np.linalg.lstsq(slopes, -errors, rcond=1e-9)[0]
+    return start[0] + change[0], start[1] + change[1], start[2] + change[2:]
+
+
+def hw_fit(x: np.ndarray, m: int, rounds: int = 3):
+    """Weights and start state that make the squared one-step errors small, improved in turn while
+    that helps; returns the weights and the start state."""
+    start = hw_start(x, m)
+    weights = hw_best_weights(x, m, start)
+    error = squared_error(*hw_run(x, m, *weights, start))
+    for _ in range(rounds):
+        new_start = hw_best_start(x, m, weights, start)
+        new_weights = hw_best_weights(x, m, new_start, weights)
+        new_error = squared_error(*hw_run(x, m, *new_weights, new_start))
+        if not new_error < 0.999 * error:
+            break
+        weights, start, error = new_weights, new_start, new_error
+    return weights, start
 
 
 def series_status(x: np.ndarray, m: int) -> str:
@@ -144,48 +185,50 @@ def series_status(x: np.ndarray, m: int) -> str:
     return "ok"
 
 
-STATE_SCHEMA = ("{key} {key_type}, n int, season_length int, status string, alpha double, beta double, "
-                "gamma double, level double, trend double, season array<double>, sse double, last_t int, "
-                "last_date date")
+STATE_SCHEMA = ("n int, season_length int, status string, alpha double, beta double, gamma double, level double, "
+                "trend double, season array<double>, sse double, last_t int, last_date date")
 
 
-def holt_winters_states(series: DataFrame, key: str, value: str, m: int, date: str = "quote_date",
+def holt_winters_states(series: DataFrame, keys: str | Sequence[str], value: str, m: int, date: str = "quote_date",
                         weights: tuple[float, float, float] | None = None) -> DataFrame:
-    """One fitted-state row per series: status, weights (given, or chosen on the grid),
-    final level, trend and the last m seasonal terms."""
-    key_type = series.schema[key].dataType.simpleString()
+    """One fitted-state row per series (each value of ``keys``): status, weights, final level, trend
+    and the last m seasonal terms.
+
+    Given ``weights`` are used with the start state that the first two seasons show; otherwise both
+    are fitted (``hw_fit``).
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("t")
         x = pdf["v"].to_numpy(dtype="float64", na_value=np.nan)
         status = series_status(x, m)
-        row = {key: pdf[key].iloc[0], "n": len(x), "season_length": m, "status": status,
+        row = {**{key: pdf[key].iloc[0] for key in keys}, "n": len(x), "season_length": m, "status": status,
                "alpha": None, "beta": None, "gamma": None, "level": None, "trend": None, "season": None,
                "sse": None, "last_t": int(pdf["t"].iloc[-1]), "last_date": pdf[date].iloc[-1]}
         if status == "ok":
-            if weights is None:
-                alpha, beta, gamma, level, trend, season, sse = hw_fit_weights(x, m)
-            else:
-                alpha, beta, gamma = weights
-                lv, tr, se, ss = hw_run(x, m, alpha, beta, gamma)
-                level, trend, season, sse = float(lv), float(tr), np.asarray(se, dtype="float64"), float(ss)
-            row.update(alpha=alpha, beta=beta, gamma=gamma, level=level, trend=trend,
-                       season=[float(v) for v in season], sse=sse)
+            (alpha, beta, gamma), start = hw_fit(x, m) if weights is None else (weights, None)
+            level, trend, season, errors = hw_run(x, m, alpha, beta, gamma, start)
+            row.update(alpha=alpha, beta=beta, gamma=gamma, level=float(level), trend=float(trend),
+                       season=season.tolist(), sse=float(squared_error(errors)))
         return pd.DataFrame([row])
 
     ship_package(series.sparkSession)
-    data = series.select(key, "t", date, F.col(value).cast("double").alias("v"))
-    schema = STATE_SCHEMA.format(key=key, key_type=key_type)
-    return data.groupBy(key).applyInPandas(per_series, schema)
+    data = series.select(*keys, "t", date, F.col(value).cast("double").alias("v"))
+    types = dict(series.dtypes)
+    # Few bytes but much work: a fixed number of partitions keeps the series from being put together.
+    spread = data.repartition(int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return spread.groupBy(*keys).applyInPandas(per_series, ", ".join([*(f"{k} {types[k]}" for k in keys), STATE_SCHEMA]))
 
 
-def forecast_from_states(states: DataFrame, key: str, horizon: int = 30, date: str = "quote_date") -> DataFrame:
+def forecast_from_states(states: DataFrame, keys: str | Sequence[str], horizon: int = 30, date: str = "quote_date") -> DataFrame:
     """Rows h = 1..horizon per fitted series (t = n-1+h, date = last date + h), computed from
     the state table with built-in functions; any fitted horizon reuses the same states."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
     ok = states.filter(F.col("status") == "ok")
     h = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
-    rows = ok.select(key, "level", "trend", "season", "season_length", "last_t", "last_date", h)
+    rows = ok.select(*keys, "level", "trend", "season", "season_length", "last_t", "last_date", h)
     idx = ((F.col("h") - 1) % F.col("season_length") + 1).cast("int")
     value = F.col("level") + F.col("h") * F.col("trend") + F.element_at("season", idx)
-    return rows.select(key, F.col("h").cast("int"), (F.col("last_t") + F.col("h")).cast("int").alias("t"),
+    return rows.select(*keys, F.col("h").cast("int"), (F.col("last_t") + F.col("h")).cast("int").alias("t"),
                        F.date_add(F.col("last_date"), F.col("h")).alias(date), value.alias("forecast"))

@@ -20,9 +20,14 @@ FEATURES = "__features"
 PARTITION_ROWS = 1_000_000
 
 
-def assemble(df: DataFrame, features: Sequence[str], out: str = FEATURES) -> DataFrame:
+def assembler(features: Sequence[str], missing: str = "error") -> VectorAssembler:
+    """Makes one vector column of the features; ``missing`` says what happens to rows that lack one."""
+    return VectorAssembler(inputCols=list(features), outputCol=FEATURES, handleInvalid=missing)
+
+
+def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Features as one vector column; rows with a null feature must be removed beforehand."""
-    return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
+    return assembler(features).transform(df)
 
 
 def fit_decision_tree(train: DataFrame, features: Sequence[str], label: str, key: str, max_depth: int = 3,

@@ -6,6 +6,9 @@ Rows equal in passenger_id are copies, so every job first keeps one row per pass
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,11 +26,11 @@ from tablelab.operators.prepare import (
 )
 from tablelab.operators.profile import null_profile
 from tablelab.operators.rows import drop_copies, first_failing_check, materialize
-from tablelab.operators.trees import fit_decision_tree, leaf_table, predict_tree, tree_leaves
+from tablelab.operators.trees import assembler, fit_decision_tree, leaf_table, predict_tree, tree_leaves
 from tablelab.plans._io import write_and_read
 from tablelab.session import run_dir
 from tablelab.sources import read_table
-from tablelab.sources.loads import validated_load
+from tablelab.sources.loads import append_new, passed
 
 SEED = 42
 TEST_FRACTION = 0.1
@@ -66,15 +69,14 @@ def manifest_checks(df: DataFrame) -> DataFrame:
     return drop_copies(df, "passenger_id").withColumn("reason", reason)
 
 
-def load_manifest(spark: SparkSession, raw: DataFrame, table_path: str):
-    """Merge manifest rows into the clean passenger table and quarantine at ``table_path``."""
-    return validated_load(spark, manifest_checks(raw), "passenger_id", raw.columns, table_path)
+def load_manifest(raw: DataFrame, table_path: str) -> DataFrame:
+    """Add passengers not yet in the table at ``table_path``; a ``reason`` keeps invalid ones apart."""
+    return append_new(manifest_checks(raw), ["passenger_id"], table_path)
 
 
 def passenger_manifest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the manifest into a fresh passenger table and return the clean rows."""
-    raw = read_table(spark, data_dir, "passengers")
-    return load_manifest(spark, raw, run_dir(spark, "passengers")).read("clean")
+    return passed(load_manifest(read_table(spark, data_dir, "passengers"), run_dir(spark, "passengers")))
 
 
 # --- profiling and cleaning -----------------------------------------------------------------
@@ -143,8 +145,8 @@ def _split_frame(p: DataFrame, seed: int, fraction: float) -> DataFrame:
     return frame.withColumn("in_test", holdout_flag("passenger_id", seed, fraction))
 
 
-def _fit(spark: SparkSession, data_dir: str, seed: int):
-    frame = materialize(_split_frame(passengers(spark, data_dir), seed, TEST_FRACTION), "split_passengers")
+def _fit(p: DataFrame, seed: int):
+    frame = materialize(_split_frame(p, seed, TEST_FRACTION), "split_passengers")
     train = frame.filter(~F.col("in_test"))
     model = fit_decision_tree(train, TREE_FEATURES, "survived", "passenger_id", max_depth=3, impurity="entropy", seed=seed)
     return frame, train, model
@@ -158,13 +160,44 @@ def held_out_predictions(frame: DataFrame, model) -> DataFrame:
 
 def survival_tree(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Held-out passengers with actual and predicted survival from a depth-3 entropy tree."""
-    frame, _, model = _fit(spark, data_dir, seed)
+    frame, _, model = _fit(passengers(spark, data_dir), seed)
     return held_out_predictions(frame, model)
 
 
+def save_survival_model(spark: SparkSession, data_dir: str, path: str, seed: int = SEED) -> None:
+    """Fit the survival tree and save it at ``path``, a new folder, with all that scoring needs.
+
+    It is one pipeline: sex codes, feature vector, tree.
+    """
+    p = passengers(spark, data_dir)
+    _, _, model = _fit(p, seed)
+    codes = [row.sex for row in ordinal_dictionary(p, "sex", "sex_code").orderBy("sex_code").collect()]
+    encode = StringIndexerModel.from_labels(codes, "sex", "sex_code", handleInvalid="keep")
+    PipelineModel([encode, assembler(TREE_FEATURES, "keep"), model]).write().save(path)
+
+
+#: What scoring reads; whether someone survived is not among it.
+SCORED_COLUMNS = ["passenger_id", "sex", "pclass", "fare", "parch", "sib_sp"]
+
+
+def survival_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """passenger_id, predicted (0 or 1) and survival_probability of each row, by a saved model.
+
+    The probability is the share of survivors among the training passengers in the same leaf.  Both
+    are null if a feature is missing or the sex text has no code.
+    """
+    known = F.col("sex_code") < len(model.stages[0].labels)
+    for column in SCORED_COLUMNS[1:]:
+        known &= F.col(column).isNotNull()
+    share = F.get(vector_to_array("probability"), F.lit(1))
+    return model.transform(rows.select(*SCORED_COLUMNS)).select(
+        "passenger_id", F.when(known, F.col("prediction").cast("int")).alias("predicted"),
+        F.when(known, share).alias("survival_probability"))
+
+
 def survival_tree_rules(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The fitted survival tree as leaf rules with class and training row counts."""
-    _, train, model = _fit(spark, data_dir, seed)
+    _, train, model = _fit(passengers(spark, data_dir), seed)
     return leaf_table(train, tree_leaves(model, TREE_FEATURES))
 
 
@@ -172,7 +205,7 @@ def survival_classification_report(spark: SparkSession, data_dir: str, seed: int
                                    out_dir: str | None = None) -> DataFrame:
     """Clean, split, train the tree, write the held-out predictions, and grade them."""
     out = out_dir or run_dir(spark, "survival_report")
-    frame, _, model = _fit(spark, data_dir, seed)
+    frame, _, model = _fit(passengers(spark, data_dir), seed)
     preds = write_and_read(held_out_predictions(frame, model), f"{out}/held_out_predictions")
     metrics = binary_metrics(preds, "actual", "predicted", positive=1, threshold=0.6)
     return write_and_read(metrics, f"{out}/metrics")

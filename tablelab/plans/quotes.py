@@ -1,9 +1,9 @@
 """Daily quote jobs: merging deliveries (latest load wins), per-symbol history profiles,
-gap-free daily series, stride trend, correlogram and Holt-Winters forecasts."""
+gap-free daily series, stride trend, correlogram, Holt-Winters forecasts and their backtest."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.operators.rows import latest_per_key
@@ -16,8 +16,8 @@ from tablelab.operators.timeseries import (
 )
 from tablelab.plans._io import write_and_read
 from tablelab.session import run_dir
-from tablelab.sources import SCHEMAS, read_table
-from tablelab.sources.versioned import VersionedTable
+from tablelab.sources import read_table
+from tablelab.sources.loads import append_new
 
 KEY = ["symbol", "quote_date"]
 MEASURES = ["open_usd", "high_usd", "low_usd", "close_usd", "volume"]
@@ -44,44 +44,19 @@ def merge_latest(deliveries: DataFrame) -> DataFrame:
     return latest_per_key(deliveries, KEY, "loaded_at")
 
 
-def merge_into(spark: SparkSession, deliveries: DataFrame, table_path: str) -> VersionedTable:
-    """Merge deliveries into the quote table at ``table_path`` as a new version.
+def merge_into(deliveries: DataFrame, table_path: str) -> DataFrame:
+    """Merge deliveries into the quote table at ``table_path`` and return the current quotes.
 
-    The table is kept in month parts.  Only the months that the deliveries touch are rewritten
-    (the latest delivery per key over the month's current rows and the new rows, in one write
-    partitioned by month); the other months are carried over by reference.  Merging the same
-    rows again, or batches in any order, gives the same table, and a stopped merge leaves the
-    previous version in place.
+    The table keeps the deliveries that were the latest in their load; whoever reads it takes the
+    latest of those, few of which are ever replaced.  So merging only appends: the same rows again, or
+    batches in any order, give the same quotes, and a stopped merge is completed by the next.
     """
-    table = VersionedTable(spark, table_path)
-    schema = SCHEMAS["daily_quotes"]
-    month = F.date_format("quote_date", "yyyy-MM")
-    incoming = deliveries.withColumn("__month", month)
-    touched = [r[0] for r in incoming.select("__month").distinct().collect()]
-    current = table.folders_of()
-    old_parts = [f for m in touched for f in current.get(f"month={m}", [])]
-    rows = incoming
-    if old_parts:
-        rows = spark.read.schema(schema).parquet(*old_parts).withColumn("__month", month).unionByName(incoming)
-    winners = latest_per_key(rows, [*KEY, "__month"], "loaded_at")
-    folder = table.new_folder("merge")
-    winners.write.partitionBy("__month").mode("errorifexists").parquet(folder)
-    written = {sub.rsplit("__month=", 1)[1]: sub for sub in table.list_subfolders(folder) if "__month=" in sub}
-    parts = {k: v for k, v in current.items() if k.removeprefix("month=") not in written}
-    parts.update({f"month={m}": [sub] for m, sub in written.items()})
-    table.commit_folders(parts)
-    return table
-
-
-def quote_table_rows(spark: SparkSession, table: VersionedTable) -> DataFrame | None:
-    """All current rows of a month-partitioned quote table."""
-    folders = [f for fs in table.folders_of().values() for f in fs]
-    return spark.read.schema(SCHEMAS["daily_quotes"]).parquet(*folders) if folders else None
+    return merge_latest(append_new(merge_latest(deliveries), [*KEY, "loaded_at"], table_path, span="quote_date"))
 
 
 def daily_quote_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all deliveries into a fresh quote table and return it."""
-    return quote_table_rows(spark, merge_into(spark, quotes(spark, data_dir), run_dir(spark, "quotes")))
+    return merge_into(quotes(spark, data_dir), run_dir(spark, "quotes"))
 
 
 def quote_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +97,7 @@ def price_correlogram(spark: SparkSession, data_dir: str, measure: str = "close_
 
 
 def holt_winters_fit(spark: SparkSession, data_dir: str, measure: str = "close_usd") -> DataFrame:
-    """Fitted additive Holt-Winters state per symbol (weights chosen by one-step error)."""
+    """Fitted additive Holt-Winters state per symbol (weights and start state chosen by one-step error)."""
     _check_measure(measure)
     states = holt_winters_states(price_series(quotes(spark, data_dir)), "symbol", measure, season_for(measure))
     return states.withColumn("measure", F.lit(measure))
@@ -181,3 +156,36 @@ def price_series_report(spark: SparkSession, data_dir: str, measure: str = "clos
         F.lit("forecast").alias("component"), "symbol", F.col("h").alias("step"), "quote_date",
         F.col("forecast").alias("value"), F.lit(None).cast("bigint").alias("pairs"), "status")
     return trend.unionByName(corr).unionByName(fc)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, measure: str = "close_usd", folds: int = 5,
+                      horizon: int = HORIZON, out_dir: str | None = None) -> DataFrame:
+    """How far fitted forecasts were off in the past: per symbol and fold the mean absolute error of the
+    model and of repeating the last known value.
+
+    Fold k ends ``k * horizon`` days before a symbol's last day.  The model sees the days up to there
+    and forecasts the next ``horizon``; days without a value of their own are not scored.  Lands every
+    forecast, with the actual value, under ``out_dir``.
+    """
+    _check_measure(measure)
+    out = out_dir or run_dir(spark, "backtest")
+    merged = merge_latest(quotes(spark, data_dir).select(*KEY, measure, "loaded_at"))
+    filled = fill_calendar(merged, "symbol", "quote_date", [measure]).select(*KEY, "t", F.col(measure).alias("value"))
+    ends = F.max("quote_date").over(Window.partitionBy("symbol"))
+    series = write_and_read(filled.withColumn("last_date", ends), f"{out}/daily_series")
+    past = series.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds)))).withColumn(
+        "cutoff", F.date_sub("last_date", F.col("fold") * horizon)).filter(F.col("quote_date") <= F.col("cutoff"))
+    of = ["symbol", "fold"]
+    states = write_and_read(holt_winters_states(past, of, "value", season_for(measure)), f"{out}/states")
+
+    known = past.filter(F.col("quote_date") == F.col("cutoff")).select(*of, "cutoff", F.col("value").alias("naive"))
+    days = known.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
+        "quote_date", F.date_add("cutoff", F.col("h")))
+    forecasts = forecast_from_states(states, of, horizon).select(*of, "h", "forecast")
+    actual = merged.select(*KEY, F.col(measure).alias("actual"))
+    judged = write_and_read(days.join(forecasts, [*of, "h"], "left").join(actual, KEY, "left").select(
+        *of, "cutoff", "h", "quote_date", "forecast", "naive", "actual"), f"{out}/forecasts")
+    scores = judged.groupBy(*of, "cutoff").agg(
+        F.count("actual").alias("scored_days"), F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("model_mae"),
+        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae"))
+    return scores.join(states.select(*of, "status"), of).select(*of, "cutoff", "scored_days", "model_mae", "naive_mae", "status")

@@ -1,5 +1,6 @@
 """Sales database jobs: line pricing, revenue per product, order and employee, above-mean
-rankings, a headline scorecard and a combined report, plus the validated order-line load.
+rankings, a headline scorecard and a combined report, products bought together, a monthly roll-up,
+plus the validated order-line load.
 
 Revenue is quantity times the product's list price in exact decimals (no discount or tax).
 Order lines delivered more than once count once; lines of unknown products drop out.
@@ -7,10 +8,11 @@ Order lines delivered more than once count once; lines of unknown products drop
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions import full_name
+from tablelab.operators.baskets import affinity
 from tablelab.operators.rows import (
     above_mean,
     consecutive_position,
@@ -22,8 +24,7 @@ from tablelab.operators.rows import (
 from tablelab.plans._io import write_and_read
 from tablelab.session import run_dir
 from tablelab.sources import read_table
-from tablelab.sources.loads import validated_load
-from tablelab.sources.versioned import VersionedTable
+from tablelab.sources.loads import append_new, passed, quarantined
 
 REVENUE = "decimal(38,2)"
 
@@ -235,27 +236,66 @@ def classify_lines(details: DataFrame, products: DataFrame, headers: DataFrame)
     return lines.select(*LINE_COLUMNS, reason.alias("reason"))
 
 
-def load_order_lines(spark: SparkSession, details: DataFrame, products: DataFrame, headers: DataFrame,
-                     table_path: str) -> VersionedTable:
-    """Merge order-line deliveries into the clean table and the quarantine at ``table_path``.
+def load_order_lines(details: DataFrame, products: DataFrame, headers: DataFrame, table_path: str) -> DataFrame:
+    """Add order lines not yet in the table at ``table_path``, and return all lines in it.
 
-    Lines whose order_detail_id is already in either table are skipped, so loading the same
-    files again, or rerunning after a stop, adds nothing.
+    ``reason`` keeps lines that failed a check apart.  Loading the same files again, or rerunning
+    after a stop, adds nothing twice.
     """
-    checked = classify_lines(details, products, headers)
-    return validated_load(spark, checked, "order_detail_id", LINE_COLUMNS, table_path)
+    return append_new(classify_lines(details, products, headers), ["order_detail_id"], table_path, span="recorded_at")
 
 
-def _load(spark: SparkSession, data_dir: str) -> VersionedTable:
-    details, products, headers = _tables(spark, data_dir, "order_details", "products", "order_headers")
-    return load_order_lines(spark, details, products, headers, run_dir(spark, "order_lines"))
+def _load(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _tables(spark, data_dir, "order_details", "products", "order_headers")
+    return load_order_lines(*tables, run_dir(spark, "order_lines"))
 
 
 def order_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the order lines into a fresh clean table and return it."""
-    return _load(spark, data_dir).read("clean")
+    """Load the order lines into a fresh table and return the clean ones."""
+    return passed(_load(spark, data_dir))
 
 
 def order_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order lines into a fresh table and return the quarantined lines with reasons."""
-    return _load(spark, data_dir).read("quarantine")
+    return quarantined(_load(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# baskets and roll-up
+# ---------------------------------------------------------------------------------------------
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together in one order: how often, and how much more often than chance."""
+    tables = _tables(spark, data_dir, "order_details", "products", "order_headers")
+    names = {"item_a": "product_a", "item_b": "product_b", "together": "orders_together"}
+    return affinity(passed(classify_lines(*tables)), "order_id", "product_id").withColumnsRenamed(names)
+
+
+def revenue_rollup(lines: DataFrame, products: DataFrame, headers: DataFrame) -> DataFrame:
+    """Revenue, units and distinct orders by month, category and country, with subtotals.
+
+    ``level`` is the number of columns grouped by, from 3 down to 0.  An order has one month and one
+    country, so only categories can repeat it: its lines are summed per category, and one of these
+    rows stands for the order where categories are merged.  The finest level thus counts orders by
+    counting rows, and all others are sums of its few rows.
+    """
+    priced = lines.join(products.select("product_id", "category", "price"), "product_id")
+    sums = priced.groupBy("order_id", "category").agg(
+        F.sum(F.col("price") * F.col("quantity")).cast(REVENUE).alias("revenue"), F.sum("quantity").alias("units"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("order_date") / 86400).cast("int"))  # in UTC, whatever the session's zone
+    orders = headers.select("order_id", F.trunc(day, "month").alias("month"), F.lower(F.trim("ship_country")).alias("country"))
+    one = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    finest = sums.join(orders, "order_id").withColumn("one", one.cast("bigint")).groupBy("month", "category", "country").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("one").alias("orders"), F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
+    level = F.lit(3) - F.bit_count(F.grouping_id())
+    return finest.rollup("month", "category", "country").agg(
+        level.cast("int").alias("level"), F.when(level >= 2, F.sum("rows")).otherwise(F.sum("orders")).alias("orders"),
+        F.sum("revenue").cast(REVENUE).alias("revenue"), F.sum("units").cast("bigint").alias("total_quantity"),
+    ).select("level", "month", "category", "country", "orders", "revenue", "total_quantity")
+
+
+def monthly_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and orders by month, product category and destination country."""
+    details, products, headers = _tables(spark, data_dir, "order_details", "products", "order_headers")
+    return revenue_rollup(drop_copies(details, "order_detail_id"), products, headers)

@@ -101,3 +101,25 @@ SELECT order_detail_id, order_id, product_id, quantity, recorded_at FROM checked
 
 ORDER_LINES_QUARANTINE_SQL = "WITH" + _CHECKED + """
 SELECT * FROM checked WHERE reason IS NOT NULL"""
+
+PRODUCT_AFFINITY_SQL = "WITH" + _CHECKED + """,
+baskets AS (SELECT DISTINCT order_id, product_id FROM checked WHERE reason IS NULL),
+sold AS (SELECT product_id, COUNT(*) AS n FROM baskets GROUP BY product_id),
+total AS (SELECT COUNT(DISTINCT order_id) AS n FROM baskets),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  GROUP BY a.product_id, b.product_id)
+SELECT product_a, product_b, orders_together, orders_together / t.n AS support,
+       orders_together / a.n AS confidence_ab, orders_together / b.n AS confidence_ba,
+       CAST(orders_together AS DOUBLE) * t.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN sold a ON a.product_id = product_a JOIN sold b ON b.product_id = product_b CROSS JOIN total t"""
+
+MONTHLY_REVENUE_ROLLUP_SQL = "WITH" + _LINES + """,
+placed AS (
+  SELECT l.*, CAST(DATE_TRUNC('month', h.order_date) AS DATE) AS month, p.category, LOWER(TRIM(h.ship_country)) AS country
+  FROM lines l JOIN order_headers h ON l.order_id = h.order_id JOIN products p ON l.product_id = p.product_id)
+SELECT CAST(3 - BIT_COUNT(GROUPING(month, category, country)) AS INTEGER) AS level, month, category, country,
+       COUNT(DISTINCT order_id) AS orders, CAST(SUM(line_revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(SUM(quantity) AS BIGINT) AS total_quantity
+FROM placed GROUP BY ROLLUP (month, category, country)"""

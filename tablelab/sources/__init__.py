@@ -1,6 +1,5 @@
-"""Table sources: declared schemas, readers for Parquet, CSV and JDBC, and versioned table writes."""
+"""Table sources: declared schemas, readers for Parquet, CSV and JDBC, and repeatable table loads."""
 
 from tablelab.sources.tables import SCHEMAS, read_table, read_csv_table
-from tablelab.sources.versioned import VersionedTable
 
-__all__ = ["SCHEMAS", "read_table", "read_csv_table", "VersionedTable"]
+__all__ = ["SCHEMAS", "read_table", "read_csv_table"]

@@ -1,4 +1,9 @@
-"""Validated, resumable loads into a keyed table with a quarantine beside it."""
+"""Parquet tables that loads and streams add to, and may add to again after a stop.
+
+Spark's own writer does all the work.  A load appends the rows whose keys the table lacks, so running
+it again completes what a stopped run left out.  A stream's batch has a partition of its own, which a
+replay of the batch replaces.
+"""
 
 from __future__ import annotations
 
@@ -6,28 +11,53 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tablelab.operators.rows import materialize
+
+BATCH = "batch"
 
-from tablelab.sources.versioned import VersionedTable
 
+def open_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table at ``path``; without rows if nothing was written there yet."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
-def validated_load(spark: SparkSession, checked: DataFrame, key: str, columns: Sequence[str],
-                   table_path: str) -> VersionedTable:
-    """Merge checked rows (one per ``key``, with a ``reason`` column that is null for clean rows)
-    into the clean table and the quarantine at ``table_path``.
 
-    Keys already present in either part are skipped, so reloading the same input or rerunning
-    after a stop adds nothing; both parts are committed together as one appended version.
+def append_new(rows: DataFrame, keys: Sequence[str], path: str, span: str | None = None) -> DataFrame:
+    """Append those of ``rows`` whose ``keys`` the table at ``path`` lacks, and return the table.
+
+    ``rows`` has each key once.  ``span`` may name a column in which copies of a row agree, a date say:
+    then only stored rows between the least and the greatest new one are looked at, so that a day's load
+    doesn't read the whole history.
     """
-    table = VersionedTable(spark, table_path)
-    clean_now, quarantine_now = table.read("clean"), table.read("quarantine")
-    incoming = checked
-    if clean_now is not None or quarantine_now is not None:
-        seen = [t.select(key) for t in (clean_now, quarantine_now) if t is not None]
-        known = seen[0] if len(seen) == 1 else seen[0].unionByName(seen[1])
-        incoming = incoming.join(known, key, "left_anti")
-    incoming = incoming.persist()
-    fresh_clean = incoming.filter(F.col("reason").isNull()).select(*columns)
-    fresh_bad = incoming.filter(F.col("reason").isNotNull()).select(*columns, "reason")
-    table.commit({"clean": fresh_clean, "quarantine": fresh_bad}, append=True)
-    incoming.unpersist()
-    return table
+    table = open_table(rows.sparkSession, path, rows.schema)
+    if not table.isEmpty():
+        rows = materialize(rows, "delivery")
+        stored = table
+        if span:
+            ends = [rows.agg(end(span)).scalar() for end in (F.min, F.max)]
+            stored = table.filter(F.col(span).isNull() | F.col(span).between(*ends))
+        rows = rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+    return open_table(rows.sparkSession, path, rows.schema)
+
+
+def passed(checked: DataFrame) -> DataFrame:
+    """The clean rows of a table whose ``reason`` names the first check that a row fails."""
+    return checked.filter(F.col("reason").isNull()).drop("reason")
+
+
+def quarantined(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.col("reason").isNotNull())
+
+
+def write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write a stream's batch as a partition of the table at ``path``, in place of an earlier try at it."""
+    rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.partitionBy(BATCH).option(
+        "partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+
+
+def batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All batches that a stream wrote to ``path``, with their number in the column ``batch``."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])).parquet(path)

@@ -7,6 +7,7 @@ from tablelab.operators.metrics import binary_metrics
 from tablelab.operators.prepare import encode_ordinal, impute_mean, impute_mode
 from tablelab.plans import passengers as P
 from tablelab.plans import passengers_sql as S
+from tablelab.sources.loads import passed, quarantined
 from tests.oracle import assert_matches
 
 CASES = [
@@ -56,14 +57,11 @@ def test_manifest_load_is_idempotent_and_complete(spark, data_root, tmp_path):
     odd = os.path.join(data_root, "odd")
     raw = spark.read.parquet(os.path.join(odd, "passengers.parquet"))
     path = str(tmp_path / "manifest")
-    table = P.load_manifest(spark, raw, path)
-    clean, bad = table.read("clean"), table.read("quarantine")
-    ids = raw.select("passenger_id").distinct().count()
-    assert clean.count() + bad.count() == ids
-    assert clean.select("passenger_id").distinct().count() == clean.count()
-    again = P.load_manifest(spark, raw, path)
-    assert again.read("clean").count() == clean.count()
-    assert again.read("quarantine").count() == bad.count()
+    table = P.load_manifest(raw, path)
+    clean = passed(table).collect()
+    assert table.count() == raw.select("passenger_id").distinct().count()
+    assert len({r.passenger_id for r in clean}) == len(clean) == table.count() - quarantined(table).count()
+    assert sorted(P.load_manifest(raw, path).collect(), key=str) == sorted(table.collect(), key=str)
 
 
 def test_survival_tree_laws(spark, sf001):

@@ -1,10 +1,20 @@
 import os
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
-from tablelab.operators.timeseries import correlogram, holt_winters_states, forecast_from_states, stride_trend
+from tablelab.operators.timeseries import (
+    WEIGHT_GRID,
+    correlogram,
+    forecast_from_states,
+    holt_winters_states,
+    hw_fit,
+    hw_run,
+    hw_start,
+    squared_error,
+    stride_trend,
+)
 from tablelab.plans import quotes as Q
 from tablelab.plans import quotes_sql as S
 from tests.oracle import assert_matches
@@ -78,12 +88,10 @@ def test_merge_is_order_independent_and_idempotent(spark, data_root, tmp_path):
     odd = os.path.join(data_root, "odd")
     rows = Q.quotes(spark, odd)
     a, b = rows.randomSplit([0.5, 0.5], seed=1)
-    one = Q.merge_into(spark, rows, str(tmp_path / "one"))
-    Q.merge_into(spark, rows, str(tmp_path / "one"))
-    two = Q.merge_into(spark, b, str(tmp_path / "two"))
-    Q.merge_into(spark, a, str(tmp_path / "two"))
-    left = sorted(Q.quote_table_rows(spark, one).collect())
-    assert left == sorted(Q.quote_table_rows(spark, two).collect())
+    Q.merge_into(rows, str(tmp_path / "one"))
+    left = sorted(Q.merge_into(rows, str(tmp_path / "one")).collect())
+    Q.merge_into(b, str(tmp_path / "two"))
+    assert left == sorted(Q.merge_into(a, str(tmp_path / "two")).collect())
     assert len(left) == rows.select("symbol", "quote_date").distinct().count()
 
 
@@ -103,3 +111,77 @@ def test_constant_series_has_no_correlation(spark):
     rows = [("A", t, 0.1) for t in range(8)]
     series = spark.createDataFrame(rows, "symbol string, t int, v double")
     assert all(r.r is None for r in correlogram(series, "symbol", "v").collect())
+
+
+def _planted(weights, m=7, n=140, noise=1.0, seed=4):
+    """A series that the model makes itself with these weights, so that no others explain it better."""
+    rng, level, trend = np.random.default_rng(seed), 50.0, 0.2
+    season, out = list(rng.normal(0, 5, m)), []
+    for t in range(n):
+        e = rng.normal(0, noise)
+        out.append(level + trend + season[t] + e)
+        level, trend = level + trend + weights[0] * e, trend + weights[0] * weights[1] * e
+        season.append(season[t] + weights[2] * e)
+    return np.array(out)
+
+
+@pytest.mark.parametrize("weights", [(0.02, 0.02, 0.02), (0.98, 0.02, 0.02), (0.3, 0.1, 0.6)])
+def test_fit_beats_every_weight_on_the_grid(weights):
+    x = _planted(weights)
+    grid = squared_error(*hw_run(x, 7, *np.meshgrid(WEIGHT_GRID, WEIGHT_GRID, WEIGHT_GRID)))
+    fitted, start = hw_fit(x, 7)
+    assert squared_error(*hw_run(x, 7, *fitted, start)) < 0.97 * grid.min()
+    assert all(0 <= w <= 1 for w in fitted)
+
+
+def test_fitted_start_state_is_a_minimum():
+    x = _planted((0.2, 0.1, 0.1), noise=3.0)
+    weights, start = hw_fit(x, 7)
+    least = squared_error(*hw_run(x, 7, *weights, start))
+    assert least < squared_error(*hw_run(x, 7, *weights, hw_start(x, 7)))
+    for part in range(2):
+        for step in (-0.5, 0.5):
+            moved = [s + step if i == part else s for i, s in enumerate(start)]
+            assert squared_error(*hw_run(x, 7, *weights, moved)) > least
+
+
+def _backtest_table(spark, folder, days, change_after=None):
+    """Quotes of one symbol that repeat every 230 days, with a gap and a null; later ones can be changed."""
+    start, rows = date(2020, 1, 1), []
+    for t in range(days):
+        day = start + timedelta(days=t)
+        price = 100 + 0.1 * t + 5 * np.sin(t % 230 / 9)
+        if change_after is not None and day > change_after:
+            price *= 3
+        if t != days - 10:
+            rows.append(("A", day, 1.0, 1.0, 1.0, float(price), None if t == days - 40 else 1.0, datetime(2023, 1, 1)))
+    rows.append(("B", start, 1.0, 1.0, 1.0, 2.0, None, datetime(2023, 1, 1)))
+    rows.append(("B", start + timedelta(days=31), 1.0, 1.0, 1.0, 5.0, None, datetime(2023, 1, 1)))
+    from tablelab.sources import SCHEMAS
+    spark.createDataFrame(rows, SCHEMAS["daily_quotes"]).write.parquet(f"{folder}/daily_quotes.parquet")
+    return str(folder)
+
+
+def test_backtest(spark, tmp_path):
+    out = str(tmp_path / "out")
+    rows = Q.forecast_backtest(spark, _backtest_table(spark, tmp_path / "a", 560), out_dir=out).collect()
+    assert {(r.symbol, r.fold, r.scored_days, r.status) for r in rows} == {
+        *(("A", k, 29 if k == 1 else 30, "ok" if k < 4 else "too_short") for k in range(1, 6)), ("B", 1, 1, "too_short")}
+    written = spark.read.parquet(f"{out}/forecasts").collect()
+    for row in rows:
+        days = [w for w in written if (w.symbol, w.fold) == (row.symbol, row.fold)]
+        assert len(days) == 30 and min(w.quote_date for w in days) == row.cutoff + timedelta(days=1)
+        errors = [abs(w.forecast - w.actual) for w in days if w.actual is not None and w.forecast is not None]
+        assert (row.model_mae is None) if row.status != "ok" else np.isclose(row.model_mae, np.mean(errors))
+        assert np.isclose(row.naive_mae, np.mean([abs(w.naive - w.actual) for w in days if w.actual is not None]))
+        assert row.status != "ok" or row.model_mae < 1e-6 < row.naive_mae  # a series without noise is continued exactly
+
+
+def test_backtest_never_looks_ahead(spark, tmp_path):
+    cutoff = date(2020, 1, 1) + timedelta(days=559 - 30)
+    results = []
+    for name, change in (("a", None), ("b", cutoff)):
+        Q.forecast_backtest(spark, _backtest_table(spark, tmp_path / name, 560, change), out_dir=str(tmp_path / f"{name}-out"))
+        written = spark.read.parquet(str(tmp_path / f"{name}-out/forecasts")).filter("symbol = 'A' and fold = 1")
+        results.append(sorted((r.quote_date, r.forecast) for r in written.collect()))
+    assert results[0] == results[1]

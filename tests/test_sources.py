@@ -1,10 +1,8 @@
 import os
 
-import pytest
-
 from tablelab.sources import SCHEMAS, read_csv_table, read_table
 from tablelab.sources.jdbc import custom_schema
-from tablelab.sources.versioned import VersionedTable
+from tablelab.sources.loads import append_new, batches, open_table, write_batch
 
 
 def test_declared_schemas_match_files(spark, tiny):
@@ -26,27 +24,20 @@ def test_custom_schema_text():
         "order_detail_id BIGINT, order_id BIGINT, product_id BIGINT, quantity INT, recorded_at TIMESTAMP")
 
 
-def test_versioned_table_ignores_uncommitted_and_replays(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    assert table.read("data") is None
-    df = spark.range(5)
-    assert table.commit_version(1, {"data": df})
-    assert not table.commit_version(1, {"data": df})
-    table.commit_version(2, {"data": spark.range(5, 8)})
-    assert sorted(r.id for r in table.read("data").collect()) == list(range(8))
-    table.commit({"data": spark.range(3)})
-    assert table.read("data").count() == 3
-    table.commit({"data": spark.range(2)}, append=True)
-    assert table.read("data").count() == 5
-
-
-def test_half_written_commit_is_not_a_commit(spark, tmp_path):
-    """A writer that stopped leaves an unfinished log entry; reads and the replay go on."""
-    table = VersionedTable(spark, str(tmp_path / "table"))
-    table.commit_version(1, {"data": spark.range(3)})
-    (tmp_path / "table" / "_log" / "x.unfinished").write_text("")
-    assert table.read().count() == 3
-    assert table.commit_version(2, {"data": spark.range(2)}) and not table.commit_version(2, {"data": spark.range(2)})
-    assert table.read().count() == 5
-    with pytest.raises(Exception, match="exist"):
-        table._write_entry(2, {})
+def test_loads_add_each_key_once(spark, tmp_path):
+    """Also when a load is repeated, or overlaps with what a stopped one had written."""
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([(i, i // 3 if i else None) for i in range(12)], "id long, day int")
+    assert open_table(spark, path, rows.schema).count() == 0
+    append_new(rows.filter("id < 5"), ["id"], path, span="day")
+    append_new(rows.filter("id < 5"), ["id"], path, span="day")
+    assert sorted(append_new(rows, ["id"], path, span="day").collect()) == sorted(rows.collect())
+    assert append_new(rows.limit(0), ["id"], path).count() == 12
+
+
+def test_replayed_batch_replaces_itself(spark, tmp_path):
+    path = str(tmp_path / "t")
+    for batch_id, size in ((0, 3), (1, 9), (1, 2)):
+        write_batch(spark.range(size), batch_id, path)
+    rows = batches(spark, path, spark.range(1).schema).collect()
+    assert sorted((r.batch, r.id) for r in rows) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
