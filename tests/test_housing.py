@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelab.functions import plain_decimal_text, text_prefix
-from tablelab.operators.boosting import GRID, BoostSetting, draw_settings, predict_boosted, random_search
+from tablelab.operators.boosting import GRID, BoostSetting, draw_settings, fit_together, predict_boosted, random_search
 from tablelab.plans import housing as H
 from tablelab.plans import housing_sql as S
 from tests.oracle import assert_matches
@@ -137,3 +137,37 @@ def test_folds_partition_the_rows(spark, tiny):
     df = H.housing_trimmed(spark, tiny).withColumn("f", fold_of("block_id", 42, 5))
     counts = {r.f: r["count"] for r in df.groupBy("f").count().collect()}
     assert set(counts) <= set(range(5)) and sum(counts.values()) == df.count()
+
+
+def test_models_learn_nothing_from_the_fold_they_leave_out(spark):
+    """Changing its labels and features changes no model that leaves it out."""
+    rows = [(float(i % 17), float(i * 7 % 23), 10.0 * (i % 17 > 8) + i % 23, i % 3) for i in range(300)]
+    other = [(a * 9 - 40, b + 100, 1000 - y, fold) if fold == 1 else (a, b, y, fold) for a, b, y, fold in rows]
+    setting, x = BoostSetting(5, 3, 0.5, 1), [np.arange(-5, 25.0), np.arange(30.0)]
+    models = [fit_together(spark.createDataFrame(r, "a double, b double, y double, fold int").repartition(3), ["a", "b"], "y", "fold",
+                           [(setting, 0), (setting, 1), (setting, None)])[0] for r in (rows, other)]
+    same = [np.allclose(one.predict(x), two.predict(x)) for one, two in zip(*models)]
+    assert same == [False, True, False]
+
+
+def test_valuation_report(spark, tiny, tmp_path, monkeypatch):
+    """Its R² follows from the predictions it writes, by the setting that its search ranks first."""
+    monkeypatch.setattr(H, "GRID", {"n_estimators": [3, 20], "max_depth": [2], "learning_rate": [0.3, 0.5], "min_child_weight": [1]})
+    monkeypatch.setattr(H.search, "__defaults__", (H.SEED, 4, 3, H.GRID))
+    out = str(tmp_path / "report")
+    row = H.housing_valuation_report(spark, tiny, out_dir=out).first().asDict()
+    tried = spark.read.parquet(f"{out}/search").filter("rank = 1").first()
+    assert {name: row[name] for name in ("n_estimators", "max_depth", "learning_rate")} == {
+        name: tried[name] for name in ("n_estimators", "max_depth", "learning_rate")}
+    folder = next(p for p in os.listdir(out) if "predict" in p)
+    pairs = np.array([(r.actual, r.predicted) for r in spark.read.parquet(f"{out}/{folder}").collect()])
+    r2 = 1 - ((pairs[:, 0] - pairs[:, 1]) ** 2).sum() / ((pairs[:, 0] - pairs[:, 0].mean()) ** 2).sum()
+    assert abs(row["test_r2"] - r2) < 1e-9
+
+
+def test_approximate_deciles(spark, sf001):
+    values = np.sort([r.med_house_val for r in H.blocks(spark, sf001).collect()])
+    for row in H.house_value_quantiles_approx(spark, sf001).collect():
+        q, value = (v for v in row if isinstance(v, float))
+        low, high = np.searchsorted(values, value), np.searchsorted(values, value, "right")
+        assert low / len(values) - 0.02 <= q <= high / len(values) + 0.02
