@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm.texts import documents, word_count
@@ -17,6 +17,11 @@ from tablelab.session import ship_package
 FAN_IN = 4096
 
 
+def text_hash() -> Column:
+    """Tells documents apart that share a doc_id or have none."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
     """Source, source_size and target for each source of ``sizes`` (source, size).
 
@@ -35,7 +40,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int)
     while True:
         full = cap <= weight * F.lit(unit)
         taken, share = weighted.agg(F.sum(F.when(full, cap)), F.sum(F.when(~full, weight))).first()
-        if not share or not taken or (total - taken) / share <= unit:
+        if not share or taken is None or (total - taken) / share <= unit:
             break
         unit = (total - taken) / share
     return weighted.select("source", "source_size", F.least(cap, weight * F.lit(unit)).alias("target"))
@@ -47,7 +52,7 @@ def pivot(group: pd.DataFrame, seed: int) -> pd.DataFrame:
     Two documents at a time exchange words until one has a whole number of copies; the chances
     of the two directions keep each document's expected copies as they were.
     """
-    group = group.sort_values(["doc_id", "source", "size"], kind="stable", ignore_index=True)
+    group = group.sort_values(["doc_id", "source", "text_hash"], kind="stable", ignore_index=True)
     part, size, copies = (group[c].to_numpy(copy=True) for c in ("part", "size", "copies"))
     first = int(group["doc_id"].fillna(-1).iloc[0]) & (2**63 - 1)
     random, i = np.random.default_rng([seed, first, len(group)]).random(len(group)), None
@@ -72,19 +77,21 @@ def pivot(group: pd.DataFrame, seed: int) -> pd.DataFrame:
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, seed: int = 7) -> DataFrame:
     """How often to take each document so that sources reach their target shares of the words.
 
-    Returns doc_id, source, size (words), source_size, target and copies.  A document's expected
+    Returns doc_id, source, text_hash, size (words), source_size, target and copies.  A document's expected
     copies are its source's target over its size; rounding keeps each source within about one
     document of its target.  Documents are combined in groups of ``FAN_IN``, then what these
     leave open in groups again, up to one group per source, so a source of any size never meets
     in one task.  The same rows give the same copies.
 
-    Rows that share doc_id and source count as one document and are taken together.  Documents
-    without words get no copy.
+    Rows that share doc_id, source and text (``text_hash``) count as one document and are taken together;
+    others are apart, also if they have no doc_id.  Documents without words get no copy, and a source
+    without any takes no part.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    sized = materialize(sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size")), "sizes")
+    document = ["doc_id", "source", "text_hash"]
+    sized = docs.select("doc_id", "source", text_hash(), word_count(F.col("text")).alias("size"))
+    sized = materialize(sized.groupBy(*document).agg(F.sum("size").alias("size")), "sizes")
     sources = source_targets(sized, weights, max_repeats)
     counted = sized.groupBy("source").agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("source", "s")
     sources = materialize(sources.join(counted, F.col("source").eqNullSafe(F.col("s"))).select(
@@ -92,9 +99,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     repeats = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     copies = F.when(F.col("size") > 0, F.floor(repeats)).otherwise(0)
     level = sized.join(sources, F.col("source").eqNullSafe(F.col("s"))).select(
-        "doc_id", "source", "size", "source_size", "target", copies.cast("bigint").alias("copies"),
+        *document, "size", "source_size", "target", copies.cast("bigint").alias("copies"),
         F.when(F.col("size") > 0, repeats - F.floor(repeats)).otherwise(0.0).alias("part"),
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("groups")).alias("bucket"))
+        F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), F.col("groups")).alias("bucket"))
     groups = sources.agg(F.max("groups")).first()[0] or 0
     settled = []
     while True:
@@ -107,11 +114,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
         settled.append(level.filter("part = 0"))
         level = level.filter("part > 0").withColumn("bucket", F.floor(F.col("bucket") / FAN_IN))
         groups = -(-groups // FAN_IN)
-    chance = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    chance = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "text_hash"), F.lit(1 << 30)) / float(1 << 30)
     out = level.withColumn("copies", F.col("copies") + F.when(chance < F.col("part"), 1).otherwise(0))
     for done in settled:
         out = out.unionByName(done)
-    return out.select("doc_id", "source", "size", "source_size", "target", "copies")
+    return out.select(*document, "size", "source_size", "target", "copies")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
