@@ -37,24 +37,24 @@ def word_count(text: Column) -> Column:
     return F.when(has_word(text), words).otherwise(0).cast("bigint")
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch with a ``text`` column so that memory follows ``SLICE_BYTES``, not the number
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch with a ``text`` column so that memory follows ``size``, in bytes, not the number
     of rows.  Texts become UTF-8 bytes, a null text empty bytes."""
     at = batch.schema.get_field_index("text")
     text = pc.fill_null(batch.column(at).cast(pa.large_binary()), b"")
     batch = batch.set_column(at, "text", text)
-    before = np.cumsum(pc.binary_length(text).to_numpy(zero_copy_only=False)) // SLICE_BYTES
+    before = np.cumsum(pc.binary_length(text).to_numpy(zero_copy_only=False)) // size
     cuts = np.flatnonzero(np.diff(before)) + 1
     for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
         if end > start:
             yield batch.slice(start, end - start)
 
 
-def map_documents(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_documents(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, size: int = SLICE_BYTES) -> DataFrame:
     """Apply ``function`` to ``df`` in ``slices``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from map(function, slices(batch))
+            yield from map(function, slices(batch, size))
 
     return df.mapInArrow(run, schema)
 

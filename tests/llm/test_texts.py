@@ -7,15 +7,17 @@ import string
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import near_duplicates
+from tablelab.llm import similar_documents as similar
 from tablelab.llm.mixing import mix_sources
 from tablelab.llm.private_data import find_private_data, redact
 from tablelab.llm.quality import quality_report
 from tablelab.llm.search import related_documents, search
-from tablelab.llm.similar_documents import fragment_keys, similar_documents
+from tablelab.llm.similar_documents import leading_grams, similar_documents
 from tablelab.llm.substring_dedup import remove_repeated_passages
 
 
@@ -76,16 +78,28 @@ def test_one_document_of_each_group_stays(spark, corpus):
     assert sorted((row.text, row.doc_id) for row in kept) == [(one + " end", 2), (two, None), (three, 3)]
 
 
-@pytest.mark.parametrize("percent", [80, 90])
-def test_partners_share_more_keys_than_their_surplus(percent):
+@pytest.mark.parametrize("percent", [30, 50, 80, 90])
+def test_similar_sets_share_more_leading_grams_than_their_surplus(percent):
+    """Whatever the counts say, also if they are equal."""
     numbers = np.random.default_rng(5)
     for size in [*range(2, 60), 150, 400, 1000, 3000] * 4:
+        uses = numbers.integers(0, 3, 1 << similar.SKETCH_BITS).astype(np.uint16)
         common = numbers.integers(0, 2**64, size, np.uint64)
         most = size * (100 - percent) // percent  # n-grams that only one of the two has, if they are just linked
         left = numbers.integers(0, most + 1)
         a, b = (np.unique(np.append(common, numbers.integers(0, 2**64, k, np.uint64))) for k in (left, most - left))
-        pairs = [(max(p, q), len(np.intersect1d(x, y))) for p, x in fragment_keys(a, percent) for q, y in fragment_keys(b, percent)]
-        assert most == 0 or any(shared > surplus for surplus, shared in pairs), (size, left, most)
+        (p, x), (q, y) = leading_grams(a, uses, percent), leading_grams(b, uses, percent)
+        assert len(np.intersect1d(x, y)) > max(p, q), (size, left, most)
+
+
+def test_common_grams_come_last(corpus):
+    """A quotation that most documents hold is counted as common, and leads none of them."""
+    quoted = " ".join(f"q{i}" for i in range(30))
+    texts = [" ".join(f"w{i}_{j}" for j in range(60)) + " " + quoted for i in range(50)]
+    uses = similar.rough_counts(corpus(texts), 5)
+    sets = similar.gram_sets(pa.array([quoted.encode(), texts[0].encode()], pa.large_binary()), 5)
+    assert (uses[sets[0] >> np.uint64(64 - similar.SKETCH_BITS)] >= 50).all()
+    assert not np.intersect1d(sets[0], leading_grams(sets[1], uses, 80)[1]).size
 
 
 def test_quality(corpus, sample):
@@ -157,6 +171,14 @@ def test_disclosing_names_in_the_address(corpus):
     assert clean == ["<term> <term>, <email>", "<email> or <phone>: <term>", *texts[2:]]
 
 
+def test_terms_are_removed_where_they_were_found(corpus):
+    """Made-up people: another text with the same doc_id, or also without one, keeps all its words."""
+    person, weather = "Jon Smyth, jon.smyth@mail.example", "Weather is fine in the north today"
+    docs = corpus([person, weather, None, person, weather, *["Nobody wrote today"] * 90], ids=[1, 1, 1, None, None, *range(5, 95)])
+    clean = {r[0] for r in find_private_data(docs).select(redact(F.coalesce("text", F.lit("-")), F.col("spans"))).collect()}
+    assert clean == {"<term> <term>, <email>", weather, "-", "Nobody wrote today"}
+
+
 def test_mixing(corpus):
     rng = random.Random(1)
     sources = [rng.choice(["a", "a", "a", "b", "c", None]) for _ in range(900)]
@@ -178,6 +200,34 @@ def test_mixing(corpus):
     assert mix_sources(corpus([])).collect() == []
 
 
+def shares(sizes, weights=(1, 2, 3), most=3):
+    """Targets by sharing out again and again what is over, one source at a time."""
+    sources = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sources)}
+    fixed = {}
+    while True:
+        open_ = [s for s in sources if s not in fixed]
+        rest = sum(sizes.values()) - sum(fixed.values())
+        targets = {s: rest * weight[s] / sum(weight[o] for o in open_) for s in open_}
+        over = [s for s in open_ if targets[s] > most * sizes[s]]
+        if not over:
+            return fixed | targets
+        fixed[over[0]] = most * sizes[over[0]]
+
+
+@pytest.mark.parametrize("sizes", [{"a": 100, "b": 100, "c": 0}, {"a": 0, "b": 7, "c": 500, "d": 1, None: 90}, {"a": 0}, {"x": 5},
+                                   {"a": 1, "b": 2, "c": 900, "d": 3, "e": 40, "f": 4}])
+def test_targets(corpus, sizes):
+    rows = mix_sources(corpus(["w " * size for size in sizes.values()], list(sizes))).collect()
+    assert {r.source: pytest.approx(r.target) for r in rows} == shares(sizes)
+
+
+def test_documents_without_an_id_are_mixed_apart(spark):
+    rows = [(None, f"{i} " * 10, "a") for i in range(40)] + [(None, "w " * 400, "b")]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).filter("source = 'a'").collect()
+    assert len(got) == 40 and len({r.copies for r in got}) > 1
+
+
 def check_search(texts, got, k):
     """Compare rows of a search, for each 20th text, with the scores of all pairs."""
     found = defaultdict(list)
