@@ -8,6 +8,8 @@ t discloses e if that reaches a set share of all the information in e, -log p(e)
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,17 +70,27 @@ def identifier_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*map(of, PATTERNS)))
 
 
+def replace_spans(text: Column, spans: Column, by: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``by(span, at)`` in place of each span, ``at`` being where the spans before it end.
+
+    The pieces are joined once at the end, so a text with many spans is not copied for each.
+    """
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
+    cut = F.aggregate(spans, start, lambda done, s: F.struct(
+        F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["pieces"], F.array(
+            F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))), by(s, done["at"]))).alias("pieces")))
+    return let(cut, lambda done: F.concat(F.array_join(done["pieces"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+
+
 def blank(text: Column, spans: Column) -> Column:
     """``text`` with spaces in place of each span, so that all other places stay."""
-    return F.aggregate(spans, text, lambda done, s: F.concat(
-        F.substring(done, F.lit(1), s["start"]), F.repeat(F.lit(" "), s["end"] - s["start"]),
-        F.substring(done, s["end"] + 1, F.length(done))))
+    return replace_spans(text, spans, lambda s, at: F.repeat(F.lit(" "), F.greatest(s["end"], at) - F.greatest(s["start"], at)))
 
 
 def disclosing_terms(marked: DataFrame, threshold: float) -> DataFrame:
-    """Terms to remove, as doc_id and a (start, kind, end, value) span.
+    """Terms to remove, as row (what tells texts apart) and a (start, kind, end, value) span.
 
-    ``marked`` has doc_id, text and ``found``, the identifiers.  The unit of co-occurrence is a
+    ``marked`` has row, text and ``found``, the identifiers.  The unit of co-occurrence is a
     line without its identifiers, so a name counts even if the address beside it contains it.  A
     term (a word with a letter, of three characters or more, in lower case without marks at its
     ends) is removed beside an identifier, on however few lines that is, if
@@ -89,14 +101,14 @@ def disclosing_terms(marked: DataFrame, threshold: float) -> DataFrame:
                             lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}]++|[^\p{L}\p{N}]++$", ""))
         return F.array_distinct(F.filter(words, lambda w: (F.length(w) >= 3) & w.rlike(r"\p{L}")))
 
-    rest = marked.select("doc_id", "found", F.when(F.size("found") > 0, blank(F.col("text"), F.col("found"))).otherwise(
+    rest = marked.select("row", "found", F.when(F.size("found") > 0, blank(F.col("text"), F.col("found"))).otherwise(
         F.col("text")).alias("text"))
     # Lines with identifiers: where each starts, and what else it holds.
     places = F.array_distinct(F.transform("found", lambda s: F.struct(
         s["value"].alias("identifier"),
         (s["start"] - F.length(F.substring_index(F.substring(F.col("text"), F.lit(1), s["start"]), "\n", -1))).alias("line_start"))))
-    lines = materialize(rest.filter(F.size("found") > 0).select("doc_id", "text", F.explode(places).alias("place")).select(
-        "doc_id", "place.*", F.substring_index(F.substring(F.col("text"), F.col("place.line_start") + 1, F.length("text")), "\n", 1).alias("line")),
+    lines = materialize(rest.filter(F.size("found") > 0).select("row", "text", F.explode(places).alias("place")).select(
+        "row", "place.*", F.substring_index(F.substring(F.col("text"), F.col("place.line_start") + 1, F.length("text")), "\n", 1).alias("line")),
         "identifier_lines")
     pairs = lines.select("identifier", F.explode(terms(F.col("line"))).alias("term")).groupBy("identifier", "term").agg(
         F.count(F.lit(1)).alias("both"))
@@ -111,42 +123,37 @@ def disclosing_terms(marked: DataFrame, threshold: float) -> DataFrame:
     # The places of such a term in the lines of its identifier, as whole words in any case.
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])\Q"), F.col("term"), F.lit(r"\E(?![\p{L}\p{N}])"))
     return lines.join(disclosing, "identifier").select(
-        "doc_id", "line_start", F.explode(found_spans(F.col("line"), pattern)).alias("s")).select(
-        "doc_id", F.struct((F.col("line_start") + F.col("s.start")).alias("start"), F.lit(KINDS.index("term")).alias("kind"),
+        "row", "line_start", F.explode(found_spans(F.col("line"), pattern)).alias("s")).select(
+        "row", F.struct((F.col("line_start") + F.col("s.start")).alias("start"), F.lit(KINDS.index("term")).alias("kind"),
                            (F.col("line_start") + F.col("s.end")).alias("end"), F.col("s.value").alias("value")).alias("span")).distinct()
 
 
 def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Adds ``found`` (identifiers) and ``spans`` (identifiers and disclosing terms) to ``docs``:
-    arrays of (start, kind, end, value) in order, places in code points, ends exclusive.
+    """Adds ``found`` (identifiers) and ``spans`` (identifiers and disclosing terms) to ``docs``, in place of
+    columns of these names: arrays of (start, kind, end, value) in order, places in code points, ends exclusive.
 
     At a ``threshold`` of 1 a single use elsewhere would clear a term.  At 0.8, one that occurs
     beside a single identifier may be on up to the fifth root of the number of lines.
 
-    A null text counts as empty and has no spans.  Rows that share a doc_id share the terms found
-    for it.  Everything is column expressions, grouping and joins.
+    A null text counts as empty and has no spans.  Rows without a doc_id, or with the same one, are
+    told apart by their texts.  Everything is column expressions, grouping and joins.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    marked = docs.withColumn("found", identifier_spans(text))
-    terms = disclosing_terms(marked.select("doc_id", "text", "found"), threshold)
-    terms = terms.groupBy(F.col("doc_id").alias("term_doc")).agg(F.collect_list("span").alias("terms"))
-    joined = marked.join(terms, F.col("doc_id").eqNullSafe(F.col("term_doc")), "left")
+    row = F.struct("doc_id", F.xxhash64("text"))
+    marked = docs.select(F.struct(*docs.columns).alias("document"), row.alias("row"), "text",
+                         identifier_spans(F.coalesce(F.col("text"), F.lit(""))).alias("found"))
+    terms = disclosing_terms(marked.select("row", "text", "found"), threshold)
+    terms = terms.groupBy("row").agg(F.collect_list("span").alias("terms"))
     none = F.array().cast(f"array<{_SPAN}>")
-    return joined.withColumn("spans", F.array_sort(F.concat("found", F.coalesce("terms", none)))).drop("term_doc", "terms")
+    return marked.join(terms, "row", "left").select(
+        *[F.col("document")[c].alias(c) for c in docs.columns if c not in ("found", "spans")], "found",
+        F.array_sort(F.concat("found", F.coalesce("terms", none))).alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with each span generalised to its kind, such as ``<email>``; where spans overlap,
     what the first covers is not written again."""
     names = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.aggregate(
-        spans, start,
-        lambda done, s: F.when(s["start"] < done["at"], F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"), done["text"].alias("text"))).otherwise(F.struct(
-                s["end"].alias("at"), F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]),
-                                               F.get(names, s["kind"])).alias("text"))),
-        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    return replace_spans(text, spans, lambda s, at: F.when(s["start"] >= at, F.get(names, s["kind"])).otherwise(""))
 
 
 def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
