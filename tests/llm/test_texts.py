@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import near_duplicates
+from tablelab.llm import components as connected
 from tablelab.llm import similar_documents as similar
 from tablelab.llm.mixing import mix_sources
 from tablelab.llm.private_data import find_private_data, redact
@@ -19,6 +20,7 @@ from tablelab.llm.quality import quality_report
 from tablelab.llm.search import related_documents, search
 from tablelab.llm.similar_documents import leading_grams, similar_documents
 from tablelab.llm.substring_dedup import remove_repeated_passages
+from tablelab.operators.rows import materialize
 
 
 def words_of(text):
@@ -78,6 +80,30 @@ def test_one_document_of_each_group_stays(spark, corpus):
     assert sorted((row.text, row.doc_id) for row in kept) == [(one + " end", 2), (two, None), (three, 3)]
 
 
+def test_near_duplicates_tell_rows_with_equal_or_missing_ids_apart(corpus):
+    words = [f"w{i}" for i in range(300)]
+    a, b, c = (" ".join(words[i:i + 100]) for i in (0, 100, 200))  # made-up texts without common words
+    texts = [a, b, c, a + " end", b + " end", c + " end", c]
+    got = similar_documents(corpus(texts, ids=[7, 7, None, 3, 9, None, 5]), 3, 90).collect()
+    assert sorted((row.n_shingles, row.component_id) for row in got if row.doc_id == 7) == [(98, 3), (98, 7)]
+    assert sorted((row.doc_id or 0, row.component_id) for row in got if row.doc_id != 7) == [(0, 5), (0, 5), (3, 3), (5, 5), (9, 7)]
+
+
+def test_overlaps_of_very_long_texts_are_exact():
+    for size in (900_009, 900_027):
+        sets = [np.arange(size, dtype=np.uint64), np.arange(size // 9 * 10, dtype=np.uint64)]
+        assert similar.spanning_links([1, 2], sets, np.zeros(2, int), 90) == [(1, 2)]
+
+
+def test_components_of_a_long_chain_take_few_passes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(connected, "materialize", lambda df, name: passes.append(name) or materialize(df, name))
+    place = np.random.default_rng(1).permutation(600).tolist()
+    found = connected.components(spark.createDataFrame(list(zip(place[:-1], place[1:])), "a long, b long")).collect()
+    assert sorted(row.node for row in found) == sorted(place) and {row.component for row in found} == {0}
+    assert len(passes) <= 12
+
+
 @pytest.mark.parametrize("percent", [30, 50, 80, 90])
 def test_similar_sets_share_more_leading_grams_than_their_surplus(percent):
     """Whatever the counts say, also if they are equal."""
