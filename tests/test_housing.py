@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelab.functions import plain_decimal_text, text_prefix
+from tablelab.operators import boosting
 from tablelab.operators.boosting import GRID, BoostSetting, draw_settings, fit_together, predict_boosted, random_search
 from tablelab.plans import housing as H
 from tablelab.plans import housing_sql as S
@@ -171,3 +172,11 @@ def test_approximate_deciles(spark, sf001):
         q, value = (v for v in row if isinstance(v, float))
         low, high = np.searchsorted(values, value), np.searchsorted(values, value, "right")
         assert low / len(values) - 0.02 <= q <= high / len(values) + 0.02
+
+
+def test_boosting_does_not_depend_on_how_rows_are_stored(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 200)
+    table = spark.range(1000).selectExpr("id % 37 / 7 AS a", "id % 11 / 3 AS b", "sin(id) + id % 37 AS y", "id % 2 AS fold")
+    models = [(BoostSetting(n, depth, 0.3, 1), fold) for n, depth in ((2, 3), (4, 1)) for fold in (0, 1)]
+    one, many = (fit_together(t, ["a", "b"], "y", "fold", models)[1].tolist() for t in (table.coalesce(1), table.repartition(7)))
+    assert one == many and min(one) > 0.5
