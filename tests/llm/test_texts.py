@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import near_duplicates
 from tablelab.llm import components as connected
+from tablelab.llm import search as bm25
 from tablelab.llm import similar_documents as similar
 from tablelab.llm.mixing import mix_sources
 from tablelab.llm.private_data import find_private_data, redact
@@ -291,3 +292,21 @@ def test_equal_texts_rank_by_id(corpus):
     docs = corpus(texts)
     got = search(docs, docs.filter("doc_id = 21")).orderBy("rank").collect()
     assert [row.doc_id for row in got] == list(range(0, 70, 7)) and len({row.score for row in got}) == 1
+
+
+def test_a_task_returns_as_many_rows_for_many_shards_as_for_one():
+    rng = random.Random(5)
+    texts = [" ".join(f"t{int(rng.paretovariate(.6)) % 200}" for _ in range(40)) for _ in range(240)]
+    counts = [Counter(int(word[1:]) for word in text.split()) for text in texts]
+    batch = pa.record_batch({"doc_id": pa.array(range(240)), "words": [40] * 240, "terms": [list(c) for c in counts],
+                             "uses": [list(c.values()) for c in counts]})
+    terms = [list(c) for c in counts[::20]]
+    known, places = np.unique(np.concatenate(terms), return_inverse=True)
+    queries = np.arange(0, 240, 20), np.cumsum([len(t) for t in terms]), places, known, np.linspace(1, 5, len(known))
+    found = []
+    for size in (240, 30):
+        best = bm25.Best(12, 5)
+        for start in range(0, 240, size):
+            bm25.search_shard([batch.slice(start, size)], queries, 40.0, best)
+        found.append(pa.Table.from_batches(best.rows(queries[0])).to_pylist())
+    assert found[0] == found[1] and len(found[0]) == 12 * 5
