@@ -100,6 +100,9 @@ def hw_run(x: np.ndarray, m: int, alpha, beta, gamma, start=None):
     level, trend = np.full(shape, l0), np.full(shape, b0)
     season = np.moveaxis(np.broadcast_to(s0, shape + (m,)), -1, 0).copy()
     errors = np.empty((len(x), *shape))
+    if not shape:  # plain numbers take far less time than arrays of one
+        alpha, beta, gamma, level, trend = map(float, (alpha, beta, gamma, level, trend))
+        season, x = season.tolist(), x.tolist()
     for t in range(len(x)):
         slot = t % m
         s_old = season[slot]
@@ -110,7 +113,7 @@ def hw_run(x: np.ndarray, m: int, alpha, beta, gamma, start=None):
         level, trend = new_level, new_trend
     n = len(x)
     order = [(n + j) % m for j in range(m)]
-    return level, trend, np.moveaxis(season[order], 0, -1), errors
+    return level, trend, np.moveaxis(np.asarray(season)[order], 0, -1), errors
 
 
 def hw_forecast(level: float, trend: float, season: np.ndarray, horizon: int) -> np.ndarray:
@@ -130,6 +133,34 @@ def squared_error(*run) -> float:
     return (run[-1] ** 2).sum(0)
 
 
+def hw_grid_errors(x: np.ndarray, m: int, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray, start) -> np.ndarray:
+    """The squared error of many weights, up to rounding.  Level, trend and season each move by a share of the
+    step's error, which takes half as many operations as ``hw_run`` and none of its memory."""
+    l0, b0, s0 = start
+    level, trend = np.full(len(alpha), float(l0)), np.full(len(alpha), float(b0))
+    season = np.repeat(np.asarray(s0, float)[:, None], len(alpha), axis=1)
+    total, error, part, both = np.zeros(len(alpha)), np.empty(len(alpha)), np.empty(len(alpha)), alpha * beta
+    for t, value in enumerate(x.tolist()):
+        s = season[t % m]
+        level += trend
+        np.add(level, s, out=error)
+        np.subtract(value, error, out=error)
+        for weight, state in ((alpha, level), (both, trend), (gamma, s), (error, total)):
+            np.multiply(weight, error, out=part)
+            state += part
+    return total
+
+
+def hw_least_error(x: np.ndarray, m: int, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray, start) -> int:
+    """The place of the weights with the least squared error.  Those that rounding could put first are
+    run through the recurrences as they stand."""
+    size = np.sqrt(hw_grid_errors(x, m, alpha, beta, gamma, start))
+    near = np.flatnonzero(~(size > np.nanmin(size) + 1e-10 * np.sqrt(len(x)) * np.abs(x).max()))
+    if len(near) > 1:
+        near = near[[np.argmin(squared_error(*hw_run(x, m, alpha[near], beta[near], gamma[near], start)))]]
+    return int(near[0])
+
+
 def hw_best_weights(x: np.ndarray, m: int, start, centre=None) -> tuple[float, float, float]:
     """Weights in [0, 1] with the least squared error from the given start state.
 
@@ -139,11 +170,11 @@ def hw_best_weights(x: np.ndarray, m: int, start, centre=None) -> tuple[float, f
     reach, axes = 0.1, [WEIGHT_GRID] * 3
     while True:
         if centre is not None:
-            axes = [np.clip(c + np.linspace(-reach, reach, 11), 0, 1) for c in centre]
+            axes = [np.unique(np.clip(c + np.linspace(-reach, reach, 11), 0, 1)) for c in centre]
             reach /= 5
-        grid = np.meshgrid(*axes, indexing="ij")
-        best = np.argmin(squared_error(*hw_run(x, m, *grid, start)))
-        centre = tuple(float(g.flat[best]) for g in grid)
+        grid = [g.ravel() for g in np.meshgrid(*axes, indexing="ij")]
+        best = hw_least_error(x, m, *grid, start)
+        centre = tuple(float(g[best]) for g in grid)
         if reach < WEIGHT_STEP:
             return centre
 

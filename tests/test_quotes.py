@@ -10,6 +10,7 @@ from tablelab.operators.timeseries import (
     forecast_from_states,
     holt_winters_states,
     hw_fit,
+    hw_least_error,
     hw_run,
     hw_start,
     squared_error,
@@ -185,3 +186,10 @@ def test_backtest_never_looks_ahead(spark, tmp_path):
         written = spark.read.parquet(str(tmp_path / f"{name}-out/forecasts")).filter("symbol = 'A' and fold = 1")
         results.append(sorted((r.quote_date, r.forecast) for r in written.collect()))
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("x", [np.full(30, 7.3), np.tile([1.0, 5, 2, 8, 3, 9, 4], 5), np.random.default_rng(4).normal(size=40).cumsum()])
+def test_fast_search_finds_the_weights_of_the_plain_recurrences(x):
+    grid = [g.ravel() for g in np.meshgrid(*[np.linspace(0, 1, 6)] * 3, indexing="ij")]
+    start = hw_start(x, 7)
+    assert hw_least_error(x, 7, *grid, start) == np.argmin(squared_error(*hw_run(x, 7, *grid, start)))
