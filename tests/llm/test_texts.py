@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from tablelab.llm.quality import quality_report
 from tablelab.llm.search import related_documents, search
 from tablelab.llm.similar_documents import leading_grams, similar_documents
 from tablelab.llm.substring_dedup import remove_repeated_passages
+from tablelab.llm.texts import slices
 from tablelab.operators.rows import materialize
 
 
@@ -310,3 +312,15 @@ def test_a_task_returns_as_many_rows_for_many_shards_as_for_one():
             bm25.search_shard([batch.slice(start, size)], queries, 40.0, best)
         found.append(pa.Table.from_batches(best.rows(queries[0])).to_pylist())
     assert found[0] == found[1] and len(found[0]) == 12 * 5
+
+
+def test_long_batches_are_handled_in_small_parts():
+    """A worker's memory follows the part it works on, not the batch: 2 MB of text, 250,000 terms."""
+    batch = pa.record_batch({"text": ["word " * 20_000] * 100})
+    parts = list(slices(batch))
+    assert sum(part.num_rows for part in parts) == 100
+    assert max(pc.sum(pc.binary_length(part["text"])).as_py() for part in parts) <= 2_100_000
+    terms = pa.record_batch({"terms": pa.array([list(range(1000))] * 1000, pa.list_(pa.int64()))})
+    parts = list(bm25.term_slices(terms, bm25.PART_TERMS))
+    assert sum(part.num_rows for part in parts) == 1000
+    assert max(len(part["terms"].flatten()) for part in parts) <= 251_000
