@@ -22,7 +22,7 @@ from tablelab.llm.quality import quality_report
 from tablelab.llm.search import related_documents, search
 from tablelab.llm.similar_documents import leading_grams, similar_documents
 from tablelab.llm.substring_dedup import remove_repeated_passages
-from tablelab.llm.texts import slices
+from tablelab.llm.texts import WordHashes, slices
 from tablelab.operators.rows import materialize
 
 
@@ -324,3 +324,10 @@ def test_long_batches_are_handled_in_small_parts():
     parts = list(bm25.term_slices(terms, bm25.PART_TERMS))
     assert sum(part.num_rows for part in parts) == 1000
     assert max(len(part["terms"].flatten()) for part in parts) <= 251_000
+
+
+def test_table_of_word_hashes_stays_small():
+    hashes = WordHashes()
+    values = [hashes[b"%d" % i] for i in range(150_000)]
+    assert len(hashes) <= 100_000 and len(set(values)) == 150_000
+    assert [hashes[b"%d" % i] for i in range(10)] == values[:10]
