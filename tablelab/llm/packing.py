@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.llm.texts import documents, map_documents
-from tablelab.llm.tokens import ID, token_table, tokenizer_file
+from tablelab.llm.tokens import ID, TOKEN_BYTES, token_table, tokenizer_file
 from tablelab.operators.rows import consecutive_position, materialize
 from tablelab.session import ship_package
 
@@ -142,7 +142,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
                                           names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return map_documents(docs.select("doc_id", "text"), cut,
-                         "doc_id long, piece int, start long, length long, ids_crc32 long")
+                         "doc_id long, piece int, start long, length long, ids_crc32 long", TOKEN_BYTES)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:

@@ -46,8 +46,8 @@ class MergeTable(PieceTable):
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        values, index, starts, whole = self.cut(texts)
-        sizes = np.fromiter((value or 0 for value in values), np.int64, len(values))
+        places, firsts, index, starts, whole = self.cut(texts)
+        sizes = np.append(self.sizes[places], np.array(firsts, np.int64))
         counts = np.add.reduceat(sizes[index], starts[:-1]) if len(texts) else np.zeros(0, np.int64)
         counts[list(whole)] = list(whole.values())
         return counts
@@ -58,12 +58,12 @@ class MergeTable(PieceTable):
         tokens = [token for part in parts for token in PRE_TOKEN.findall(part)]
         return len(parts) - 1 + int(self.symbols(tokens).sum())
 
-    def pieces(self, words: list[str]) -> list[int]:
+    def pieces(self, words: list[str]) -> tuple[list[int], list[int]]:
         odd = {i: self.whole(word) for i, word in enumerate(words) if self.special and self.special.search(word)}
         tokens = PRE_TOKEN.findall("".join(" -" if i in odd else word for i, word in enumerate(words)))
         opens = np.fromiter((token[0] == " " for token in tokens), bool, len(tokens))
         counts = np.add.reduceat(self.symbols(tokens), np.flatnonzero(opens)).tolist()
-        return [odd.get(i, count) for i, count in enumerate(counts)]
+        return [odd.get(i, count) for i, count in enumerate(counts)], []
 
     def symbols(self, tokens: list[str]) -> np.ndarray:
         """Symbols left of each pre-token after all merges.

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.llm.texts import documents, slices
-from tablelab.llm.tokens import ID, token_table, tokenizer_file
+from tablelab.llm.tokens import ID, TOKEN_BYTES, token_table, tokenizer_file
 from tablelab.session import run_dir, ship_package
 
 BLOCK = 1024
@@ -130,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
 
         size = 0
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, TOKEN_BYTES):
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), table.ids(part["text"])):
                     held.append(ids + end)
                     names.append(doc_id)

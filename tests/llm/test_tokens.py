@@ -4,9 +4,11 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tablelab.llm import tokens
 from tablelab.llm.packing import complete_bins, least_bins, pack_documents
 from tablelab.llm.token_counts import token_counts
 from tablelab.llm.token_files import BLOCK, decode_blocks, encode_blocks, read_token_files, write_token_files
@@ -81,3 +83,16 @@ def test_bin_completion_beats_best_fit():
     plan = complete_bins(counts, 10)
     assert sum(n for _, n in plan) == 2
     assert sorted(size for filling, n in plan for size in filling * n) == [3, 3, 3, 3, 4, 4]
+
+
+def test_common_words_stay_in_a_full_table(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "PIECE_LIMIT", 40)
+    table, encoder, asked = tokens.TokenTable(tokenizer), Tokenizer.from_str(tokenizer), []
+    encode = table.pieces
+    monkeypatch.setattr(table, "pieces", lambda words: asked.extend(words) or encode(words))
+    for turn in range(12):
+        text = "so the cat  sat" if turn == 7 else " ".join(["so", "the", "cat", *(f"rare{turn}x{i}" for i in range(9))])
+        ids, = table.ids(pa.array([text.encode()], pa.large_binary()))
+        assert np.frombuffer(ids, tokens.ID).tolist() == encoder.encode(text, add_special_tokens=False).ids
+    assert [asked.count(f" {word}") for word in ("the", "cat", "rare0x1")] == [1, 1, 1]
+    assert len(table.known) <= 40 + 12
