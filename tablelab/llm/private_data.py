op6_private_data: find numbers and terms with less regex work

Symptom: Looking for personal data takes 1103 task seconds per GB of text, nearly all of it JVM CPU.
Evidence: In the measured run on 0.10 GB the stage that counts terms takes 50 s of JVM CPU. It runs two regexes on each word, and the patterns for IP and card numbers look behind every character of a text.
Fix: One regex per line cuts out the terms without the marks at their ends. The number patterns look for a digit first and only then at what stands before it. Both find the same as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 550 -> 424 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.47 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 287 -> 287 MB; at 6 GB of input CPU 4245 -> 2316 s, shuffle 2.20 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 24.32 -> 24.64 GB, longest task 56 -> 33 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 315 -> 277 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.73 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 249 -> 249 MB.

@@ -21,15 +21,18 @@ KINDS = ("email", "ip", "card", "phone", "term")
 _LOCAL = "A-Za-z0-9._%+-"
 #: Each pattern finds the leftmost longest matches in one pass over a text of any length: a match
 #: starts where a run of its characters starts (or where the match before ended), and gives
-#: nothing back.
+#: nothing back.  Most places of a text hold no digit, so patterns of numbers look for one first and
+#: only then at what stands before it.
 PATTERNS = {
     "email": rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])",
+    "ip": r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"[0-9](?<![0-9][ -]?[0-9])(?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 #: What a text must have for a kind to be looked for.
 NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
+#: A word of three characters or more, without marks at its ends.
+TERM = rf"[\p{{L}}\p{{N}}][^{SPACE}]+[\p{{L}}\p{{N}}]"
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
@@ -97,9 +100,8 @@ def disclosing_terms(marked: DataFrame, threshold: float) -> DataFrame:
     PMI >= ``threshold`` x -log p(identifier).
     """
     def terms(line: Column) -> Column:
-        words = F.transform(F.split(F.lower(line), f"[{SPACE}]+"),
-                            lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}]++|[^\p{L}\p{N}]++$", ""))
-        return F.array_distinct(F.filter(words, lambda w: (F.length(w) >= 3) & w.rlike(r"\p{L}")))
+        words = F.array_distinct(F.regexp_extract_all(F.lower(line), F.lit(TERM), F.lit(0)))
+        return F.filter(words, lambda w: w.rlike(r"\p{L}"))
 
     rest = marked.select("row", "found", F.when(F.size("found") > 0, blank(F.col("text"), F.col("found"))).otherwise(
         F.col("text")).alias("text"))

@@ -192,6 +192,14 @@ def test_disclosing_terms_of_few_lines(corpus):
     assert clean == ["Ask <term> about it at <email> today", *texts[1:]]
 
 
+def test_disclosing_terms_of_odd_words(corpus):
+    """Made-up words beside an address: marks at their ends stay, as do those without a letter or too short."""
+    texts = ["(Zorblat), «x--Y»... 4711 1.2,3 ab 9z9! 日本語。 -- z@mail.example"] + ["Nobody wrote today"] * 90
+    found = find_private_data(corpus(texts))
+    clean = [r[0] for r in found.orderBy("doc_id").select(redact(F.col("text"), F.col("spans"))).collect()]
+    assert clean == ["(<term>), «<term>»... 4711 1.2,3 ab <term>! <term>。 -- <email>", *texts[1:]]
+
+
 def test_disclosing_names_in_the_address(corpus):
     """Made-up people: a name goes with the address that contains it, also on other lines with it."""
     texts = ["Jon Smyth, jon.smyth@mail.example", "jon.smyth@mail.example or +1 (555) 010-9999: Smyth"] + ["Nobody wrote today"] * 90
