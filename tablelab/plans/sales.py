@@ -276,18 +276,22 @@ def revenue_rollup(lines: DataFrame, products: DataFrame, headers: DataFrame) ->
     """Revenue, units and distinct orders by month, category and country, with subtotals.
 
     ``level`` is the number of columns grouped by, from 3 down to 0.  An order has one month and one
-    country, so only categories can repeat it: its lines are summed per category, and one of these
-    rows stands for the order where categories are merged.  The finest level thus counts orders by
-    counting rows, and all others are sums of its few rows.
+    country, so only categories can repeat it: one of its rows stands for it in each category, and one
+    where categories are merged.  The finest level thus counts orders by counting such rows, and all
+    others are sums of its few rows.
+
+    A product has one price, so units are summed per order and product first.  An order of any number
+    of lines is then a row per product, and these meet its header without being summed and dealt out again.
     """
-    priced = lines.join(products.select("product_id", "category", "price"), "product_id")
-    sums = priced.groupBy("order_id", "category").agg(
-        F.sum(F.col("price") * F.col("quantity")).cast(REVENUE).alias("revenue"), F.sum("quantity").alias("units"))
+    units = lines.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"))
+    priced = units.join(products.select("product_id", "category", "price"), "product_id")
+    order = Window.partitionBy("order_id").orderBy("category")
+    sold = priced.select("order_id", "category", "price", "units", (F.rank().over(order) == F.row_number().over(order)).alias("first"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("order_date") / 86400).cast("int"))  # in UTC, whatever the session's zone
     orders = headers.select("order_id", F.trunc(day, "month").alias("month"), F.lower(F.trim("ship_country")).alias("country"))
-    one = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
-    finest = sums.join(orders, "order_id").withColumn("one", one.cast("bigint")).groupBy("month", "category", "country").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("one").alias("orders"), F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
+    finest = sold.join(orders, "order_id").withColumn("one", F.row_number().over(order) == 1).groupBy("month", "category", "country").agg(
+        F.count_if("first").alias("rows"), F.count_if("one").alias("orders"),
+        F.sum(F.col("price") * F.col("units")).cast(REVENUE).alias("revenue"), F.sum("units").alias("units"))
     level = F.lit(3) - F.bit_count(F.grouping_id())
     return finest.rollup("month", "category", "country").agg(
         level.cast("int").alias("level"), F.when(level >= 2, F.sum("rows")).otherwise(F.sum("orders")).alias("orders"),

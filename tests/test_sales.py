@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 
 import pytest
@@ -82,6 +83,25 @@ def test_rollup_levels(spark):
         (1, 1, None, None): (2, 5, 6), (1, 2, None, None): (1, None, 1), (0, None, None, None): (3, 5, 7)}
 
 
+def test_rollup_of_repeated_rows(spark):
+    """Made-up rows: a product twice in an order is summed, and a header that comes twice doubles its order."""
+    products = spark.createDataFrame([(1, "tea", 2), (2, "tea", 3), (3, None, 5)], "product_id long, category string, price int")
+    header = (1, datetime(2020, 1, 31, 12), "Peru")
+    headers = spark.createDataFrame([header, header, (2, datetime(2020, 1, 2), None)], "order_id long, order_date timestamp, ship_country string")
+    lines = spark.createDataFrame([(1, 1, 1), (1, 1, 4), (1, 1, None), (1, 2, 1), (2, 3, None), (2, 3, None), (None, 1, 1), (2, None, 1)],
+                                  "order_id long, product_id long, quantity int")
+    got = {(r.level, r.category, r.country): (r.orders, r.revenue and int(r.revenue), r.total_quantity)
+           for r in sales.revenue_rollup(lines, products, headers).collect() if r.level in (0, 3)}
+    assert got == {(3, "tea", "peru"): (2, 26, 12), (3, None, None): (1, None, None), (0, None, None): (2, 26, 12)}
+    assert not sales.revenue_rollup(lines.limit(0), products, headers).filter("level > 0").collect()
+
+
+def test_rollup_deals_out_order_sums_once(spark, tiny):
+    """Revenue per order and category is summed where the order's header is, not dealt out by both before."""
+    plan = sales.monthly_revenue_rollup(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(order_id" in plan and not re.search(r"hashpartitioning\(order_id#\w+, category", plan)
+
+
 def test_every_level_has_all_revenue(spark, tiny):
     total = sum(r.revenue for r in sales.order_revenue(spark, tiny).collect() if r.revenue is not None)
     rows = sales.monthly_revenue_rollup(spark, tiny).collect()
