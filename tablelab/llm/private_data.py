op6_private_data: search the texts once less for identifiers

Symptom: After the cheaper patterns, finding personal data still takes 234 s of JVM CPU per GB of text.
Evidence: The plan searches every text for identifiers three times: for the lines that hold some, for the count of all words, and for the result.
Fix: Texts with identifiers are written once, with what was found. The lines and the result both start from there, and the result joins identifiers and terms together in the join that it had for terms.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 550 -> 424 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.47 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 287 -> 287 MB; at 6 GB of input CPU 4245 -> 2316 s, shuffle 2.20 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 24.32 -> 24.64 GB, longest task 56 -> 33 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 315 -> 277 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.73 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 249 -> 249 MB.

@@ -90,32 +90,32 @@ def blank(text: Column, spans: Column) -> Column:
     return replace_spans(text, spans, lambda s, at: F.repeat(F.lit(" "), F.greatest(s["end"], at) - F.greatest(s["start"], at)))
 
 
-def disclosing_terms(marked: DataFrame, threshold: float) -> DataFrame:
-    """Terms to remove, as row (what tells texts apart) and a (start, kind, end, value) span.
-
-    ``marked`` has row, text and ``found``, the identifiers.  The unit of co-occurrence is a
-    line without its identifiers, so a name counts even if the address beside it contains it.  A
-    term (a word with a letter, of three characters or more, in lower case without marks at its
-    ends) is removed beside an identifier, on however few lines that is, if
-    PMI >= ``threshold`` x -log p(identifier).
+def disclosing_terms(marked: DataFrame, holders: DataFrame, threshold: float) -> DataFrame:
+    """Terms to remove, as row (what tells texts apart) and a (start, kind, end, value) span, which can
+    come more than once.
+
+    ``marked`` has row, text and ``found``, the identifiers; ``holders`` are its rows that have some.
+    The unit of co-occurrence is a line without its identifiers, so a name counts even if the
+    address beside it contains it.  A term (a word with a letter, of three characters or more, in
+    lower case without marks at its ends) is removed beside an identifier, on however few lines that
+    is, if PMI >= ``threshold`` x -log p(identifier).
     """
     def terms(line: Column) -> Column:
         words = F.array_distinct(F.regexp_extract_all(F.lower(line), F.lit(TERM), F.lit(0)))
         return F.filter(words, lambda w: w.rlike(r"\p{L}"))
 
-    rest = marked.select("row", "found", F.when(F.size("found") > 0, blank(F.col("text"), F.col("found"))).otherwise(
-        F.col("text")).alias("text"))
+    rest = F.when(F.size("found") > 0, blank(F.col("text"), F.col("found"))).otherwise(F.col("text")).alias("text")
     # Lines with identifiers: where each starts, and what else it holds.
     places = F.array_distinct(F.transform("found", lambda s: F.struct(
         s["value"].alias("identifier"),
         (s["start"] - F.length(F.substring_index(F.substring(F.col("text"), F.lit(1), s["start"]), "\n", -1))).alias("line_start"))))
-    lines = materialize(rest.filter(F.size("found") > 0).select("row", "text", F.explode(places).alias("place")).select(
+    lines = materialize(holders.select("row", "found", rest).select("row", "text", F.explode(places).alias("place")).select(
         "row", "place.*", F.substring_index(F.substring(F.col("text"), F.col("place.line_start") + 1, F.length("text")), "\n", 1).alias("line")),
         "identifier_lines")
     pairs = lines.select("identifier", F.explode(terms(F.col("line"))).alias("term")).groupBy("identifier", "term").agg(
         F.count(F.lit(1)).alias("both"))
     identifiers = lines.groupBy("identifier").agg(F.count(F.lit(1)).alias("with_identifier"))
-    corpus = rest.select(F.explode(F.split("text", "\n")).alias("line"))
+    corpus = marked.select(rest).select(F.explode(F.split("text", "\n")).alias("line"))
     counts = corpus.select(F.explode(terms(F.col("line"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     n = marked.select(F.explode(F.split("text", "\n"))).agg(F.count(F.lit(1))).scalar()
     information = F.log(n / F.col("with_identifier"))
@@ -127,7 +127,7 @@ def disclosing_terms(marked: DataFrame, threshold: float) -> DataFrame:
     return lines.join(disclosing, "identifier").select(
         "row", "line_start", F.explode(found_spans(F.col("line"), pattern)).alias("s")).select(
         "row", F.struct((F.col("line_start") + F.col("s.start")).alias("start"), F.lit(KINDS.index("term")).alias("kind"),
-                           (F.col("line_start") + F.col("s.end")).alias("end"), F.col("s.value").alias("value")).alias("span")).distinct()
+                           (F.col("line_start") + F.col("s.end")).alias("end"), F.col("s.value").alias("value")).alias("span"))
 
 
 def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -140,15 +140,17 @@ def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     A null text counts as empty and has no spans.  Rows without a doc_id, or with the same one, are
     told apart by their texts.  Everything is column expressions, grouping and joins.
     """
-    row = F.struct("doc_id", F.xxhash64("text"))
-    marked = docs.select(F.struct(*docs.columns).alias("document"), row.alias("row"), "text",
-                         identifier_spans(F.coalesce(F.col("text"), F.lit(""))).alias("found"))
-    terms = disclosing_terms(marked.select("row", "text", "found"), threshold)
-    terms = terms.groupBy("row").agg(F.collect_list("span").alias("terms"))
-    none = F.array().cast(f"array<{_SPAN}>")
-    return marked.join(terms, "row", "left").select(
-        *[F.col("document")[c].alias(c) for c in docs.columns if c not in ("found", "spans")], "found",
-        F.array_sort(F.concat("found", F.coalesce("terms", none))).alias("spans"))
+    row = F.struct("doc_id", F.xxhash64("text")).alias("row")
+    marked = docs.select(row, "text", identifier_spans(F.coalesce(F.col("text"), F.lit(""))).alias("found"))
+    # Written, as their identifiers serve twice: to find terms, and in the result.
+    holders = materialize(marked.filter(F.size("found") > 0), "identifiers")
+    spans = holders.select("row", F.explode("found").alias("span")).union(disclosing_terms(marked, holders, threshold))
+    spans = spans.distinct().groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans"))
+    # Documents without identifiers have no terms to remove either.
+    spans_or_none = F.coalesce("spans", F.array().cast(f"array<{_SPAN}>"))
+    return docs.select(F.struct(*docs.columns).alias("document"), row).join(spans, "row", "left").select(
+        *[F.col("document")[c].alias(c) for c in docs.columns if c not in ("found", "spans")],
+        F.filter(spans_or_none, lambda s: s["kind"] != KINDS.index("term")).alias("found"), spans_or_none.alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:

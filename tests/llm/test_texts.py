@@ -175,6 +175,12 @@ def test_identifiers(corpus, sample):
         assert [tuple(s) for s in row.found] == sorted(expected), texts[i]
 
 
+def test_identifiers_are_found_once_for_the_result(corpus):
+    """The result takes them from where terms were looked for; only the count of all words searches the texts again."""
+    plan = find_private_data(corpus(PRIVATE))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("regexp_extract_all(coalesce(text" in line for line in plan.splitlines()) == 1
+
+
 def test_disclosing_terms(corpus):
     """A made-up name that only occurs beside one address goes with it; common words stay."""
     texts = [f"Ask Zorblat about item {i} at z@mail.example today" for i in range(4)] + [f"Ask about item {i} today" for i in range(30)]
